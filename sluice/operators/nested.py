@@ -26,14 +26,20 @@ def complex_fields(df: DataFrame) -> dict[str, T.DataType]:
 
 
 def _check_new_names(df: DataFrame, drop: str, new: Sequence[str]) -> None:
-    # Spark resolves names case-insensitively by default, so a case-only clash is a clash too.
-    kept = {c.lower() for c in df.columns if c != drop}
+    # Generated names must be new. Names differing only in case (map keys such as 'tier' and
+    # 'Tier') are kept apart: existing columns are never looked up by name again, so Spark's
+    # case-insensitive resolution cannot confuse them.
+    kept = {c for c in df.columns if c != drop}
     seen: set[str] = set()
     for n in new:
-        low = n.lower()
-        if low in kept or low in seen:
+        if n in kept or n in seen:
             raise ValueError(f"flattening {drop!r} would create a duplicate column {n!r}")
-        seen.add(low)
+        seen.add(n)
+
+
+def _replace(df: DataFrame, name: str, new_cols: list) -> DataFrame:
+    """Drop column ``name`` and append ``new_cols``, without re-resolving the other columns."""
+    return df.select("*", *new_cols).drop(name)
 
 
 def flatten_struct(df: DataFrame, name: str, sep: str = ".") -> DataFrame:
@@ -43,9 +49,8 @@ def flatten_struct(df: DataFrame, name: str, sep: str = ".") -> DataFrame:
         raise ValueError(f"column {name!r} is not a struct column")
     new = [name + sep + f.name for f in dtype.fields]
     _check_new_names(df, name, new)
-    others = [col(c) for c in df.columns if c != name]
     fields = [col(name).getField(f.name).alias(n) for f, n in zip(dtype.fields, new)]
-    return df.select(*others, *fields)
+    return _replace(df, name, fields)
 
 
 def explode_array(df: DataFrame, name: str, with_index: bool = False, sep: str = "[]") -> DataFrame:
@@ -56,13 +61,12 @@ def explode_array(df: DataFrame, name: str, with_index: bool = False, sep: str =
     if not isinstance(df.schema[name].dataType, T.ArrayType):
         raise ValueError(f"column {name!r} is not an array column")
     element = name + sep
-    others = [col(c) for c in df.columns if c != name]
     if with_index:
         index = f"{name}_index"
         _check_new_names(df, name, [index, element])
-        return df.select(*others, F.posexplode_outer(col(name)).alias(index, element))
+        return _replace(df, name, [F.posexplode_outer(col(name)).alias(index, element)])
     _check_new_names(df, name, [element])
-    return df.select(*others, F.explode_outer(col(name)).alias(element))
+    return _replace(df, name, [F.explode_outer(col(name)).alias(element)])
 
 
 def map_keys(df: DataFrame, name: str, max_keys: int | None = None) -> list:
@@ -98,9 +102,8 @@ def flatten_map(
         keys = map_keys(df, name, max_keys)
     new = [f"{name}{sep}{k}" for k in keys]
     _check_new_names(df, name, new)
-    others = [col(c) for c in df.columns if c != name]
     values = [F.try_element_at(col(name), F.lit(k)).alias(n) for k, n in zip(keys, new)]
-    return df.select(*others, *values)
+    return _replace(df, name, values)
 
 
 def flatten(
@@ -129,10 +132,21 @@ def flatten(
             df = flatten_map(df, name, keys=given.get(name), max_keys=max_map_keys)
         fields = complex_fields(df)
     if sort_columns:
-        df = df.select(sorted((quote(c) for c in df.columns)))
+        df = sort_columns_by_name(df)
     return df
 
 
+def sort_columns_by_name(df: DataFrame) -> DataFrame:
+    """Order columns by quoted name in code-point order (upper case, then '_', then lower).
+
+    Columns are moved by position, so names differing only in case stay distinct.
+    """
+    names = df.columns
+    order = sorted(range(len(names)), key=lambda i: quote(names[i]))
+    slots = df.toDF(*[f"c{i}" for i in range(len(names))])
+    return slots.select(*[f"c{i}" for i in order]).toDF(*[names[i] for i in order])
+
+
 def flat_row_count(phones, orders) -> "F.Column":
     """Rows full flattening makes for one profile: phones times the order-and-sku rows.
 

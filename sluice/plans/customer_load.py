@@ -22,6 +22,7 @@ from sluice.operators.changes import changes_since, drop_change_columns, latest_
 from sluice.operators.lineage import run_date, with_lineage, with_run_date
 from sluice.operators.merge import check_unique_keys, merge_actions, merge_rows
 from sluice.operators.nested import flatten
+from sluice.plans import sql_parts as _q
 from sluice.sources import control as ctl
 from sluice.sources.tables import TableSpec, append, create, read, read_source, rewrite_partitions, stage
 from sluice.session import work_dir
@@ -294,3 +295,57 @@ def processed_partition_counts(spark: SparkSession, source_dir: str) -> DataFram
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("meta_data_classification") == "Public").alias("public_rows"),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# DuckDB reference SQL over the input tables, used by the tests.
+
+RAW_TO_PROCESSED_SQL = _q.upserted(_q.latest_flat(_q.INCREMENT_WHERE))
+
+RAW_TO_PROCESSED_FIRST_RUN_SQL = (
+    f"SELECT *, '2026-04-01' AS Date, 'kafka' AS meta_original_source, 'raw_customer_table' AS meta_source_table, "
+    f"'batch_raw_to_processed' AS meta_pipeline_name, false AS meta_pii_flag, 'Public' AS meta_data_classification "
+    f"FROM ({_q.latest_flat(f'_change_type IN {_q.UPSERT_TYPES} AND _CustomerID IS NOT NULL AND _commit_timestamp < {_q.RUN_TS}')})"
+)
+
+RAW_TO_PROCESSED_IN_INCREMENTS_SQL = _q.upserted(
+    f"SELECT l.*, f.first_seen FROM ({_q.latest_flat(_q.INCREMENT_WHERE)}) l JOIN "
+    f"(SELECT _CustomerID, min(_commit_timestamp) AS first_seen FROM raw_customer_feed WHERE {_q.INCREMENT_WHERE} "
+    f"GROUP BY _CustomerID) f USING (_CustomerID)",
+    "strftime(CAST(timezone('UTC', s.first_seen) AS DATE) + INTERVAL 1 DAY, '%Y-%m-%d')",
+)
+
+MERGE_UPSERT_SQL = _q.upserted(
+    _q.latest_flat(f"_commit_version >= 2136 AND _change_type IN {_q.UPSERT_TYPES}")
+)
+
+_INCREMENT_ROWS = f"SELECT * FROM raw_customer_feed WHERE {_q.INCREMENT_WHERE}"
+
+MERGE_STATS_SQL = f"""
+WITH inc AS ({_INCREMENT_ROWS}), k AS (SELECT DISTINCT _CustomerID FROM inc)
+SELECT
+  (SELECT count(*) FROM k WHERE EXISTS (SELECT 1 FROM processed_customer p WHERE p._CustomerID = k._CustomerID)) AS updated,
+  (SELECT count(*) FROM k WHERE NOT EXISTS (SELECT 1 FROM processed_customer p WHERE p._CustomerID = k._CustomerID)) AS inserted,
+  (SELECT count(*) FROM processed_customer p WHERE NOT EXISTS (SELECT 1 FROM k WHERE p._CustomerID = k._CustomerID)) AS untouched,
+  (SELECT count(*) FROM inc) AS source_rows
+"""
+
+TOUCHED_PARTITIONS_SQL = f"""
+SELECT coalesce(t.Date, '2026-04-01') AS Date,
+       count(*) FILTER (WHERE t.Date IS NOT NULL) AS updated,
+       count(*) FILTER (WHERE t.Date IS NULL) AS inserted
+FROM ({_q.latest_flat(_q.INCREMENT_WHERE)}) s LEFT JOIN processed_customer t ON s._CustomerID = t._CustomerID
+GROUP BY 1
+"""
+
+CHANGED_COLUMNS_DIFF_SQL = " UNION ALL ".join(
+    f"SELECT s._CustomerID, '{c}' AS column_name, CAST(t.{c} AS VARCHAR) AS old_value, CAST(s.{c} AS VARCHAR) AS new_value "
+    f"FROM ({_q.latest_flat(_q.INCREMENT_WHERE)}) s JOIN processed_customer t ON s._CustomerID = t._CustomerID "
+    f"WHERE s.{c} IS DISTINCT FROM t.{c}"
+    for c in schemas.BUSINESS_COLUMNS
+)
+
+PROCESSED_PARTITION_COUNTS_SQL = (
+    f"SELECT Date, count(*) AS rows, count(*) FILTER (WHERE meta_data_classification = 'Public') AS public_rows "
+    f"FROM ({RAW_TO_PROCESSED_SQL}) GROUP BY Date"
+)

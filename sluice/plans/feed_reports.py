@@ -24,6 +24,7 @@ from sluice.operators.changes import (
     upsertable,
 )
 from sluice.functions.json import record_to_json
+from sluice.plans import sql_parts as _q
 from sluice.sources import control as ctl
 from sluice.sources.tables import TableSpec, append, create, read, read_source
 from sluice.session import work_dir
@@ -221,3 +222,105 @@ def cursor_advance(spark: SparkSession, source_dir: str) -> DataFrame:
     ctl.advance_cursor(spark, spec, "raw_customer_table", ts)
     ctl.advance_cursor(spark, spec, "raw_invoice_table", ts)
     return ctl.cursor_state(read(spark, spec)).select("table_name", "cursor")
+
+
+# ---------------------------------------------------------------------------------------------
+# DuckDB reference SQL over the input tables, used by the tests.
+
+KEY_VERSION_HISTORY_SQL = """
+SELECT _CustomerID, count(*) AS "rows", count(DISTINCT _commit_version) AS commits,
+       min(_commit_timestamp) AS first_commit, max(_commit_timestamp) AS last_commit,
+       count(*) FILTER (WHERE _change_type = 'delete') AS deletes
+FROM raw_customer_feed WHERE _CustomerID IS NOT NULL GROUP BY _CustomerID
+"""
+
+DAILY_CHANGE_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', _commit_timestamp) AS DATE) AS day, _change_type, count(*) AS "rows",
+       count(DISTINCT _CustomerID) AS customers, count(DISTINCT _commit_version) AS commits
+FROM raw_customer_feed GROUP BY 1, 2
+"""
+
+TOP_CHANGED_CUSTOMERS_SQL = """
+WITH c AS (SELECT _CustomerID, count(*) AS n FROM raw_customer_feed WHERE _CustomerID IS NOT NULL GROUP BY 1),
+     t AS (SELECT count(*) AS total FROM raw_customer_feed)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, _CustomerID) AS INTEGER) AS rank, _CustomerID, n AS "rows",
+       n / total AS share
+FROM c, t ORDER BY n DESC, _CustomerID LIMIT 20
+"""
+
+DEDUP_LATEST_BY_KEY_SQL = f"""
+SELECT CompanyName, ContactName, ContactTitle, FullAddress, Phone, _CustomerID, _change_type, _commit_version, _commit_timestamp
+FROM (SELECT *, row_number() OVER (PARTITION BY _CustomerID ORDER BY _commit_version DESC, {_q.RECORD_ORDER},
+      _change_type ASC NULLS FIRST) AS rn FROM raw_customer_feed) WHERE rn = 1
+"""
+
+LATEST_STATE_AS_OF_SQL = f"""
+SELECT _CustomerID, CompanyName, ContactName, ContactTitle, FullAddress, Phone, _commit_version
+FROM (SELECT *, row_number() OVER (PARTITION BY _CustomerID ORDER BY _commit_version DESC, {_q.RECORD_ORDER}) AS rn
+      FROM raw_customer_feed
+      WHERE _commit_version <= 1500 AND _change_type IN {_q.UPSERT_TYPES} AND _CustomerID IS NOT NULL)
+WHERE rn = 1
+"""
+
+SCD2_HISTORY_SQL = f"""
+WITH k AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY _CustomerID, _commit_version ORDER BY {_q.RECORD_ORDER}) AS rn
+                 FROM raw_customer_feed WHERE _change_type IN {_q.UPSERT_TYPES} AND _CustomerID IS NOT NULL)
+  WHERE rn = 1)
+SELECT _CustomerID, _commit_version, CompanyName, ContactName, ContactTitle, FullAddress, Phone,
+       _commit_timestamp AS valid_from,
+       lead(_commit_timestamp) OVER (PARTITION BY _CustomerID ORDER BY _commit_version) AS valid_to,
+       lead(_commit_timestamp) OVER (PARTITION BY _CustomerID ORDER BY _commit_version) IS NULL AS is_current
+FROM k
+"""
+
+NULL_KEY_QUARANTINE_SQL = f"""
+SELECT * FROM raw_customer_feed
+WHERE (_commit_timestamp >= {_q.CURSOR} OR {_q.CURSOR} IS NULL)
+  AND (_CustomerID IS NULL OR regexp_matches(_CustomerID, '^\\s*$'))
+"""
+
+DUPLICATE_SOURCE_KEYS_SQL = f"""
+SELECT _CustomerID, _commit_version, count(*) AS "rows",
+       count(DISTINCT (CompanyName, ContactName, ContactTitle, FullAddress, Phone, _CustomerID)) AS distinct_rows
+FROM raw_customer_feed
+WHERE (_commit_timestamp >= {_q.CURSOR} OR {_q.CURSOR} IS NULL)
+  AND _change_type IN {_q.UPSERT_TYPES} AND _CustomerID IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+RECONCILE_PROCESSED_WITH_RAW_SQL = f"""
+WITH r AS (SELECT DISTINCT _CustomerID FROM raw_customer_feed
+           WHERE (_commit_timestamp < {_q.CURSOR} OR {_q.CURSOR} IS NULL)
+             AND _change_type IN {_q.UPSERT_TYPES} AND _CustomerID IS NOT NULL),
+     p AS (SELECT DISTINCT _CustomerID FROM processed_customer WHERE _CustomerID IS NOT NULL)
+SELECT coalesce(r._CustomerID, p._CustomerID) AS _CustomerID, r._CustomerID IS NOT NULL AS in_raw,
+       p._CustomerID IS NOT NULL AS in_processed
+FROM r FULL OUTER JOIN p ON r._CustomerID = p._CustomerID
+"""
+
+CHANGE_FEED_SINCE_SQL = f"""
+SELECT * FROM raw_customer_feed WHERE _commit_timestamp >= {_q.CURSOR} OR {_q.CURSOR} IS NULL
+"""
+
+DROP_CHANGE_COLUMNS_SQL = """
+SELECT CompanyName, ContactName, ContactTitle, FullAddress, Phone, _CustomerID FROM raw_customer_feed
+"""
+
+CURSOR_LOOKUP_SQL = """
+SELECT 'raw_customer_table' AS table_name, max(last_successful_timestamp) AS cursor
+FROM etl_control WHERE table_name = 'raw_customer_table'
+"""
+
+CURSOR_STATE_SQL = """
+SELECT table_name, max(last_successful_timestamp) AS cursor, count(last_successful_timestamp) AS updates
+FROM etl_control GROUP BY table_name
+"""
+
+CURSOR_ADVANCE_SQL = """
+SELECT table_name, max(last_successful_timestamp) AS cursor FROM (
+  SELECT table_name, last_successful_timestamp FROM etl_control
+  UNION ALL SELECT 'raw_customer_table', TIMESTAMPTZ '2026-04-01 00:00:00+00'
+  UNION ALL SELECT 'raw_invoice_table', TIMESTAMPTZ '2026-04-01 00:00:00+00')
+GROUP BY table_name
+"""
