@@ -70,18 +70,24 @@ def encode(records: DataFrame, key: str = "_CustomerID") -> DataFrame:
 
 
 def publish_folder(messages: DataFrame, folder: str, *, files: int | None = None) -> None:
-    """Append messages to a message folder (Parquet), optionally spread over ``files`` files.
+    """Append messages to a message folder (Parquet).
 
-    Files hold contiguous offset ranges of a partition when the frame carries ``partition``
-    and ``offset``, so a stream reading the folder a few files at a time sees offset order.
+    With ``files``, the messages are written as that many files, one after another: file ``i``
+    holds the ``i``-th slice of every topic partition's offsets, the way a consumer of all
+    partitions would receive them. A stream reading the folder a few files per trigger then
+    sees each partition in offset order and event time advancing evenly across partitions.
     """
-    out = messages
-    if files is not None:
-        if {"partition", "offset"} <= set(messages.columns):
-            out = out.repartitionByRange(files, "partition", "offset").sortWithinPartitions("partition", "offset")
-        else:
-            out = out.repartition(files)
-    out.write.mode("append").parquet(folder)
+    if files is None or not {"partition", "offset"} <= set(messages.columns):
+        (messages if files is None else messages.repartition(files)).write.mode("append").parquet(folder)
+        return
+    bounds = messages.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    sliced = messages.join(F.broadcast(bounds), "partition").select(
+        *[col(c) for c in messages.columns],
+        F.floor((F.col("offset") - F.col("lo")) * files / (F.col("hi") - F.col("lo") + 1)).cast("int").alias("__slice"),
+    )
+    for i in range(files):
+        part = sliced.where(F.col("__slice") == i).drop("__slice")
+        part.sortWithinPartitions("partition", "offset").write.mode("append").parquet(folder)
 
 
 def read_folder(spark: SparkSession, folder: str, schema=schemas.MESSAGES) -> DataFrame:

@@ -124,6 +124,7 @@ COMMIT_LOG = schemas._struct(
     ("commit_version", T.LongType()),
     ("commit_timestamp", T.TimestampType()),
     ("batch_id", T.LongType()),
+    ("writer", T.StringType()),
 )
 
 
@@ -172,6 +173,7 @@ def append_commit(
     version: int | None = None,
     commit_ts: dt.datetime | None = None,
     batch_id: int | None = None,
+    writer: str | None = None,
     change_type: str = "insert",
 ) -> tuple[int, dt.datetime]:
     """Append one batch of raw records as one commit and return (version, commit time).
@@ -187,14 +189,15 @@ def append_commit(
     now = commit_ts or dt.datetime.now(UTC)
     if last_t is not None and now < last_t.replace(tzinfo=now.tzinfo or UTC):
         now = last_t.replace(tzinfo=UTC)
-    stamped = conform(df, TableSpec(raw.name, schemas.RAW, raw.location)).select(
+    business = T.StructType([f for f in raw.schema.fields if f.name not in schemas.CHANGE_COLUMNS])
+    stamped = conform(df, TableSpec(raw.name, business, raw.location)).select(
         "*",
         F.lit(change_type).alias("_change_type"),
         F.lit(version).cast("bigint").alias("_commit_version"),
         F.lit(now).cast("timestamp").alias("_commit_timestamp"),
     )
     overwrite_partitions(stamped, raw)
-    log = spark.createDataFrame([(version, now, batch_id)], COMMIT_LOG)
+    log = spark.createDataFrame([(version, now, batch_id, writer)], COMMIT_LOG)
     overwrite_partitions(log, _commit_log_spec(raw))
     return version, now
 
@@ -206,10 +209,26 @@ def append_versions(spark: SparkSession, df: DataFrame, raw: TableSpec, commits:
     ``(commit_version, commit_timestamp)``; it is written to the commit log after the data.
     """
     overwrite_partitions(df, raw)
-    log = commits.select("commit_version", "commit_timestamp", F.lit(None).cast("bigint").alias("batch_id"))
+    log = commits.select(
+        "commit_version",
+        "commit_timestamp",
+        F.lit(None).cast("bigint").alias("batch_id"),
+        F.lit(None).cast("string").alias("writer"),
+    )
     overwrite_partitions(log, _commit_log_spec(raw))
 
 
+def version_for_batch(spark: SparkSession, raw: TableSpec, writer: str, batch_id: int) -> int | None:
+    """The commit an earlier attempt of a stream batch wrote, if its log row exists."""
+    row = (
+        commit_log(spark, raw)
+        .where((F.col("writer") == writer) & (F.col("batch_id") == batch_id))
+        .agg(F.max("commit_version").alias("v"))
+        .first()
+    )
+    return None if row["v"] is None else int(row["v"])
+
+
 def read_changes(
     spark: SparkSession,
     raw: TableSpec,
