@@ -238,14 +238,14 @@ def merge_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     inc = upsertable(bounded_changes(feed, cursor, RUN_TS), KEY)
     keys = inc.select(KEY).distinct()
     target = read_source(spark, source_dir, "processed_customer").select(KEY)
-    actions = merge_actions(target, keys, KEY)
+    actions = merge_actions(target.distinct(), keys, KEY).where(F.col("action") != "keep")
     counts = actions.agg(
         F.count_if(F.col("action") == "update").alias("updated"),
         F.count_if(F.col("action") == "insert").alias("inserted"),
-        F.count_if(F.col("action") == "keep").alias("untouched"),
     )
+    untouched = target.join(keys, KEY, "left_anti").agg(F.count(F.lit(1)).alias("untouched"))
     rows = inc.agg(F.count(F.lit(1)).alias("source_rows"))
-    return counts.crossJoin(rows)
+    return counts.crossJoin(untouched).crossJoin(rows).select("updated", "inserted", "untouched", "source_rows")
 
 
 def touched_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
