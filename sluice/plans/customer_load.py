@@ -156,7 +156,7 @@ def _setup(spark: SparkSession, source_dir: str, name: str, *, with_target: bool
     create(spark, processed)
     create(spark, control)
     if with_target:
-        append(read_source(spark, source_dir, "processed_customer"), processed)
+        append(read_source(spark, source_dir, "processed_customer"), processed, cluster=True)
     if with_control:
         append(read_source(spark, source_dir, "etl_control"), control)
     return work, processed, control

@@ -33,7 +33,7 @@ def table_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     name = f"processed_customer_{uuid.uuid4().hex[:8]}"
     spec = processed_spec(f"{work_dir(spark, 'table_scan')}/processed_customer", name=name)
     create(spark, spec)
-    append(_processed(spark, source_dir), spec)
+    append(_processed(spark, source_dir), spec, cluster=True)
     spark.sql(spec.ddl())
     spark.sql(f"ALTER TABLE {quote(name)} RECOVER PARTITIONS")
     return spark.table(name).select([quote(c) for c in schemas.PROCESSED.fieldNames()])

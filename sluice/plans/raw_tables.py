@@ -37,7 +37,7 @@ def declared_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     processed = create(spark, load.processed_spec(f"{work}/processed_customer", name=f"processed_customer_table_{tag}"))
     control = create(spark, ctl.control_spec(f"{work}/etl_control", name=f"etl_control_table_{tag}"))
     append_commit(spark, read_source(spark, source_dir, "raw_customer_feed").select(*schemas.RAW_COLUMNS), raw)
-    append(read_source(spark, source_dir, "processed_customer"), processed)
+    append(read_source(spark, source_dir, "processed_customer"), processed, cluster=True)
     append(read_source(spark, source_dir, "etl_control"), control)
     reports = []
     for spec in (raw, processed, control):

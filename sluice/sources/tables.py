@@ -85,20 +85,28 @@ def read(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return df.select([quote(c) for c in spec.schema.fieldNames()])
 
 
-def append(df: DataFrame, spec: TableSpec) -> None:
-    """Append rows by name."""
-    writer = conform(df, spec).write.mode("append")
+def _clustered(df: DataFrame, spec: TableSpec, cluster: bool) -> DataFrame:
+    # Group rows by partition value before a write that spans many partitions, so each task
+    # writes few folders; adaptive execution splits a partition value that is too big.
+    if cluster and spec.partition_by:
+        return df.hint("rebalance", *spec.partition_by)
+    return df
+
+
+def append(df: DataFrame, spec: TableSpec, *, cluster: bool = False) -> None:
+    """Append rows by name; ``cluster`` groups rows by partition value first."""
+    writer = _clustered(conform(df, spec), spec, cluster).write.mode("append")
     if spec.partition_by:
         writer = writer.partitionBy(*spec.partition_by)
     writer.parquet(spec.location)
 
 
-def overwrite_partitions(df: DataFrame, spec: TableSpec) -> None:
+def overwrite_partitions(df: DataFrame, spec: TableSpec, *, cluster: bool = False) -> None:
     """Replace exactly the partitions present in ``df``; other partitions keep their files."""
     if not spec.partition_by:
         raise ValueError(f"table {spec.name} is not partitioned")
     (
-        conform(df, spec)
+        _clustered(conform(df, spec), spec, cluster)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*spec.partition_by)
@@ -294,7 +302,7 @@ def rewrite_partitions(
         raise ValueError("rewrite_partitions needs a table partitioned by one column")
     part = spec.partition_by[0]
     current = read(spark, spec).where(F.col(quote(part)).isin(list(values)))
-    new_rows = conform(build(current), spec)
+    new_rows = _clustered(conform(build(current), spec), spec, True)
     new_rows.write.mode("overwrite").partitionBy(part).parquet(staging)
     staged = TableSpec(spec.name + "_staging", spec.schema, staging, spec.partition_by)
-    overwrite_partitions(read(spark, staged), spec)
+    overwrite_partitions(read(spark, staged), spec, cluster=len(values) > 1)
