@@ -61,13 +61,21 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def split_records(
-    files: DataFrame, body: str = "body", row_tag: str = "Customer", *, keep_empty_files: bool = False
+    files: DataFrame,
+    body: str = "body",
+    row_tag: str = "Customer",
+    *,
+    keep_empty_files: bool = False,
+    spread: int | None = None,
 ) -> DataFrame:
     """One row per start tag of ``row_tag`` in each file: the file's other columns,
     ``position`` (1-based ordinal of the start tag in its file) and ``record``, the text from
     the start tag through the next end tag, byte for byte.
 
     With ``keep_empty_files`` a file with no record keeps one row with NULL position and record.
+    With ``spread`` the records are dealt round-robin over that many tasks, so parsing and
+    validation - the costly part - use every core even when a few files (or one big one) are
+    read by a single task. Positions are fixed before records move.
     """
     start = f"(?=<{row_tag}[\\s/>])"
     end = f"</{row_tag}>"
@@ -79,11 +87,17 @@ def split_records(
     record = F.when(cut > 0, F.substring(F.col("piece"), F.lit(1), cut + len(end) - 1)).otherwise(F.col("piece"))
     is_record = F.col("position") > 0
     keep = is_record | (F.col("__n") == 1) if keep_empty_files else is_record
-    return exploded.where(keep).select(
+    out = exploded.where(keep).select(
         *others,
         F.when(is_record, F.col("position")).alias("position"),
         F.when(is_record, record).alias("record"),
     )
+    return out.repartition(spread) if spread else out
+
+
+def parallelism(spark) -> int:
+    """Tasks to spread per-record work over: the cluster's default parallelism."""
+    return max(1, spark.sparkContext.defaultParallelism)
 
 
 def parse_record(record: Column, schema: T.StructType = schemas.RAW, xsd_name: str | None = None) -> Column:
