@@ -24,7 +24,16 @@ from sluice.operators.merge import check_unique_keys, merge_actions, merge_rows
 from sluice.operators.nested import flatten
 from sluice.plans import sql_parts as _q
 from sluice.sources import control as ctl
-from sluice.sources.tables import TableSpec, append, create, read, read_source, rewrite_partitions, stage
+from sluice.sources.tables import (
+    TableSpec,
+    append,
+    create,
+    finish_pending_publishes,
+    read,
+    read_source,
+    rewrite_partitions,
+    stage,
+)
 from sluice.session import work_dir
 
 UTC = dt.timezone.utc
@@ -131,7 +140,11 @@ def run_load(
     stop_before_cursor: bool = False,
     tie_break: list | None = None,
 ) -> dict:
-    """One incremental run. Returns what it did; an empty increment skips upsert and cursor."""
+    """One incremental run. Returns what it did; an empty increment skips upsert and cursor.
+
+    A publish left unfinished by an earlier run is completed first.
+    """
+    finish_pending_publishes(spark, processed)
     cursor = ctl.get_cursor(read(spark, control), source_table)
     changes = bounded_changes(feed, cursor, run_ts)
     tag = run_ts.strftime("%Y%m%dT%H%M%S")

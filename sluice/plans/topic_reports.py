@@ -24,7 +24,13 @@ def _xsd(spark: SparkSession, source_dir: str) -> str:
 
 
 def decoded(spark: SparkSession, source_dir: str, keep=("topic", "partition", "offset", "timestamp", "key", "value")) -> DataFrame:
-    return msg.decode(_messages(spark, source_dir), _xsd(spark, source_dir), keep=keep)
+    """Every message decoded. Decoding is CPU work per message, so an input read by fewer
+    tasks than there are cores is first dealt out over all of them."""
+    messages = _messages(spark, source_dir)
+    spread = xml.parallelism(spark, messages)
+    if spread:
+        messages = messages.repartition(spread)
+    return msg.decode(messages, _xsd(spark, source_dir), keep=keep)
 
 
 def message_decode(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -213,17 +213,18 @@ def append_commit(
 def append_versions(spark: SparkSession, df: DataFrame, raw: TableSpec, commits: DataFrame) -> None:
     """Write rows that already carry their ``_commit_version`` and ``_commit_timestamp``.
 
-    Many commits are written by one job, one partition per version. ``commits`` lists them as
+    Many commits are written by one job, one partition per version (rows grouped by version
+    first, so each task writes few folders). ``commits`` lists them as
     ``(commit_version, commit_timestamp)``; it is written to the commit log after the data.
     """
-    overwrite_partitions(df, raw)
+    overwrite_partitions(df, raw, cluster=True)
     log = commits.select(
         "commit_version",
         "commit_timestamp",
         F.lit(None).cast("bigint").alias("batch_id"),
         F.lit(None).cast("string").alias("writer"),
     )
-    overwrite_partitions(log, _commit_log_spec(raw))
+    overwrite_partitions(log, _commit_log_spec(raw), cluster=True)
 
 
 def version_for_batch(spark: SparkSession, raw: TableSpec, writer: str, batch_id: int) -> int | None:
@@ -284,6 +285,40 @@ def stage(spark: SparkSession, df: DataFrame, location: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(location)
 
 
+PUBLISH_JOURNAL = schemas._struct(
+    ("staging", T.StringType()),
+    ("state", T.StringType()),
+    ("logged_at", T.TimestampType()),
+)
+
+
+def _journal_spec(spec: TableSpec) -> TableSpec:
+    return TableSpec(spec.name + "_publishes", PUBLISH_JOURNAL, spec.location + "/_publishes")
+
+
+def _journal(spark: SparkSession, spec: TableSpec, staging: str, state: str) -> None:
+    row = spark.createDataFrame([(staging, state, dt.datetime.now(UTC))], PUBLISH_JOURNAL)
+    append(row, _journal_spec(spec))
+
+
+def finish_pending_publishes(spark: SparkSession, spec: TableSpec) -> list[str]:
+    """Republish staged rewrites whose publish never completed (e.g. the driver died while
+    swapping partitions). Publishing a staged copy twice is harmless. Returns their paths."""
+    journal = _journal_spec(spec)
+    if not exists(spark, journal.location):
+        return []
+    entries = read(spark, journal).groupBy("staging").agg(
+        F.max(F.when(F.col("state") == "published", 1).otherwise(0)).alias("done"),
+        F.min("logged_at").alias("at"),
+    )
+    pending = [r["staging"] for r in entries.where("done = 0").orderBy("at").collect()]
+    for staging in pending:
+        staged = TableSpec(spec.name + "_staging", spec.schema, staging, spec.partition_by)
+        overwrite_partitions(read(spark, staged), spec, cluster=True)
+        _journal(spark, spec, staging, "published")
+    return pending
+
+
 def rewrite_partitions(
     spark: SparkSession,
     spec: TableSpec,
@@ -294,9 +329,10 @@ def rewrite_partitions(
     """Rewrite the partitions ``values`` of a table partitioned by one column.
 
     ``build`` receives the current rows of those partitions (a pruned scan) and returns their
-    new rows. Spark will not overwrite a path it is reading, so the new rows are written to
-    ``staging`` first and then published with a dynamic partition overwrite; other partitions
-    keep their files. The staging copy stays, so a publish that failed half-way can be redone.
+    new rows. The new rows are written to ``staging`` first - a durable copy, journalled
+    beside the table - and then published with a dynamic partition overwrite; other
+    partitions keep their files. Parquet cannot swap many partitions atomically, so a publish
+    cut short is finished from the staged copy by :func:`finish_pending_publishes`.
     """
     if len(spec.partition_by) != 1:
         raise ValueError("rewrite_partitions needs a table partitioned by one column")
@@ -304,5 +340,7 @@ def rewrite_partitions(
     current = read(spark, spec).where(F.col(quote(part)).isin(list(values)))
     new_rows = _clustered(conform(build(current), spec), spec, True)
     new_rows.write.mode("overwrite").partitionBy(part).parquet(staging)
+    _journal(spark, spec, staging, "staged")
     staged = TableSpec(spec.name + "_staging", spec.schema, staging, spec.partition_by)
     overwrite_partitions(read(spark, staged), spec, cluster=len(values) > 1)
+    _journal(spark, spec, staging, "published")

@@ -95,9 +95,13 @@ def split_records(
     return out.repartition(spread) if spread else out
 
 
-def parallelism(spark) -> int:
-    """Tasks to spread per-record work over: the cluster's default parallelism."""
-    return max(1, spark.sparkContext.defaultParallelism)
+def parallelism(spark, files: DataFrame | None = None) -> int | None:
+    """How many tasks to spread per-record work over, or None when the input is already read
+    by at least as many tasks as there are cores (then spreading would only add a shuffle)."""
+    cores = max(1, spark.sparkContext.defaultParallelism)
+    if files is not None and files.rdd.getNumPartitions() >= cores:
+        return None
+    return cores
 
 
 def parse_record(record: Column, schema: T.StructType = schemas.RAW, xsd_name: str | None = None) -> Column:

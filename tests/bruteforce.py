@@ -130,3 +130,52 @@ def _json_record(obj: dict):
             return "invalid", None
         addr_t = tuple(addr.get(f) for f in ADDRESS_FIELDS)
     return "json", tuple(addr_t if f == "FullAddress" else obj.get(f) for f in RAW_FIELDS)
+
+
+SCAN_FIELDS = ["CompanyName", "ContactName", "ContactTitle", "Fax", "FullAddress", "Phone", "_CustomerID"]
+
+
+def scan_customer(rec: str):
+    """Fields of a well-formed record read as text (None when ill-formed)."""
+    try:
+        root = ET.fromstring(rec)
+    except ET.ParseError:
+        return None
+    values = {c.tag: c for c in root}
+
+    def text(e):
+        return None if e is None else (e.text or "")
+
+    addr = values.get("FullAddress")
+    addr_t = None
+    if addr is not None:
+        sub = {a.tag: a for a in addr}
+        addr_t = tuple(text(sub.get(f)) for f in ADDRESS_FIELDS)
+    out = {f: text(values.get(f)) for f in ("CompanyName", "ContactName", "ContactTitle", "Fax", "Phone")}
+    out["FullAddress"] = addr_t
+    out["_CustomerID"] = root.attrib.get("CustomerID")
+    return tuple(out[f] for f in SCAN_FIELDS)
+
+
+def drift_fields(value: bytes | None) -> set[str]:
+    """Undeclared field names of a JSON object payload (empty for other payloads)."""
+    if value is None:
+        return set()
+    try:
+        obj = json.loads(value.decode("utf-8"), object_pairs_hook=_no_dup_pairs)
+    except (ValueError, UnicodeDecodeError):
+        return set()
+    if not isinstance(obj, dict):
+        return set()
+    names = {k for k in obj if k not in RAW_FIELDS}
+    addr = obj.get("FullAddress")
+    if isinstance(addr, dict):
+        names |= {f"FullAddress.{k}" for k in addr if k not in ADDRESS_FIELDS}
+    return names
+
+
+def _no_dup_pairs(pairs):
+    keys = [k for k, _ in pairs]
+    if len(keys) != len(set(keys)):
+        raise ValueError("duplicate key")
+    return dict(pairs)

@@ -1,5 +1,7 @@
 """The XML and payload jobs against plain-Python versions of the same rules, per record."""
 
+import datetime as dt
+
 import duckdb
 import pytest
 
@@ -163,3 +165,32 @@ def test_approximate_queries_within_bounds(spark, source):
     got = {r["_CustomerID"]: r["rows_estimate"] for r in fr.approx_top_customers(spark, source).collect()}
     assert {k for k, c in counts.items() if c >= 0.01 * total} <= set(got)
     assert all(counts[k] >= 0.005 * total and abs(v - counts[k]) <= 0.005 * total for k, v in got.items())
+
+
+def test_scan_reads_every_well_formed_record(spark, source):
+    from collections import Counter
+
+    want = Counter()
+    for _, _, _, body in _files(source):
+        for rec in bf.split_records(body):
+            row = bf.scan_customer(rec)
+            if row is not None:
+                want[row] += 1
+    got = Counter()
+    for r in xi.xml_scan(spark, source).collect():
+        a = r["FullAddress"]
+        got[tuple((tuple(a[f] for f in bf.ADDRESS_FIELDS) if a is not None else None) if c == "FullAddress" else r[c] for c in bf.SCAN_FIELDS)] += 1
+    assert got == want
+
+
+def test_schema_drift_matches_rules(spark, source):
+    msgs = duckdb.sql(f'SELECT "timestamp", value FROM read_parquet(\'{source}/topic_messages.parquet\')').fetchall()
+    want = {}
+    for ts, v in msgs:
+        for name in bf.drift_fields(v):
+            n, first = want.get(name, (0, ts))
+            want[name] = (n + 1, min(first, ts))
+    got = {r["field_name"]: (r["messages"], r["first_seen"]) for r in tr.schema_drift_fields(spark, source).collect()}
+    assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in want.items()}
+    utc = dt.timezone.utc
+    assert all(got[k][1].replace(tzinfo=None) == want[k][1].astimezone(utc).replace(tzinfo=None) for k in want)

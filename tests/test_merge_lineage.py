@@ -104,3 +104,18 @@ def test_run_date_replaces_in_place(spark):
     assert out.columns == ["k", "Date", "z"] and out.first()["Date"] == "2026-04-01"
     added = lineage.with_run_date(df.drop("Date"), dt.datetime(2026, 3, 31, 23, 30, tzinfo=UTC))
     assert added.columns[-1] == "Date" and added.first()["Date"] == "2026-03-31"
+
+
+def test_unfinished_publish_is_completed(spark, tmp_path):
+    from sluice.sources import tables as tb
+
+    spec = tb.TableSpec("t", spark.createDataFrame([], TARGET).schema, str(tmp_path / "t"), ("d",))
+    tb.create(spark, spec)
+    tb.append(spark.createDataFrame([("a", "1", "x"), ("b", "2", "y")], TARGET), spec)
+    staging = str(tmp_path / "staging")
+    spark.createDataFrame([("a", "9", "x")], TARGET).write.partitionBy("d").parquet(staging)
+    tb._journal(spark, spec, staging, "staged")
+    assert tb.finish_pending_publishes(spark, spec) == [staging]
+    rows = sorted(tuple(r) for r in tb.read(spark, spec).collect())
+    assert rows == [("a", "9", "x"), ("b", "2", "y")]
+    assert tb.finish_pending_publishes(spark, spec) == []
