@@ -137,10 +137,33 @@ def validate_records(records: DataFrame, xsd_name: str, record: str = "record")
     )
 
 
-def scan_records(records: DataFrame, record: str = "record") -> DataFrame:
-    """Well-formed records parsed without validation; every leaf stays text (``Fax`` included)."""
+def scan_records(records: DataFrame, record: str = "record", schema: T.StructType = schemas.XML_SCAN) -> DataFrame:
+    """Well-formed records parsed without validation; by default every leaf stays text
+    (``Fax`` included). Ill-formed records give no row."""
     others = [col(c) for c in records.columns]
-    parsed = records.select(*others, parse_record(col(record), schemas.XML_SCAN).alias("__r"))
+    parsed = records.select(*others, parse_record(col(record), schema).alias("__r"))
     return parsed.where(F.col("__r").getField(CORRUPT).isNull()).select(
-        *others, *[F.col("__r").getField(c).alias(c) for c in schemas.XML_SCAN.fieldNames()]
+        *others, *[F.col("__r").getField(c).alias(c) for c in schema.fieldNames()]
     )
+
+
+def read_xml(
+    spark: SparkSession,
+    path: str,
+    *,
+    xsd: str | None = None,
+    row_tag: str = "Customer",
+    schema: T.StructType | None = None,
+) -> DataFrame:
+    """Read XML files under ``path``: one row per ``row_tag`` record with its file ``path``
+    and ``position``.
+
+    With ``xsd`` (the XSD text) records are validated and parsed into the raw record layout,
+    with ``valid`` and ``_corrupt_record``; without it well-formed records are read with
+    ``schema`` (every leaf as text by default).
+    """
+    files = read_files(spark, path)
+    records = split_records(files, row_tag=row_tag, spread=parallelism(spark, files))
+    if xsd is not None:
+        return validate_records(records, ship_xsd(spark, xsd))
+    return scan_records(records, schema=schema or schemas.XML_SCAN)

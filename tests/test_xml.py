@@ -115,3 +115,17 @@ def test_unknown_schema_name_is_an_error(spark):
         xml.record_schema_xsd(df, "missing")
     assert xml.record_schema_xsd(df, "v1") == XSD
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_read_xml_files_from_a_folder(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "a.xml").write_text(wrap(record("A1"), record("A2", extra="<Fax>1</Fax>")), encoding="utf-8")
+    (folder / "b.xml").write_text(record("B1", company="Zürich &amp; Co"), encoding="utf-8")
+    out = xml.read_xml(spark, str(folder), xsd=XSD)
+    rows = {(r["path"].rsplit("/", 1)[-1], r["position"]): r for r in out.collect()}
+    assert set(rows) == {("a.xml", 1), ("a.xml", 2), ("b.xml", 1)}
+    assert rows[("a.xml", 1)]["valid"] and not rows[("a.xml", 2)]["valid"]
+    assert rows[("b.xml", 1)]["CompanyName"] == "Zürich & Co"
+    scanned = xml.read_xml(spark, str(folder))
+    assert scanned.where("Fax = '1'").count() == 1 and scanned.count() == 3
