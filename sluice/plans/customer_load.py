@@ -311,7 +311,7 @@ def processed_partition_counts(spark: SparkSession, source_dir: str) -> DataFram
 
 
 # ---------------------------------------------------------------------------------------------
-# DuckDB reference SQL over the input tables, used by the tests.
+# DuckDB SQL stating the expected result over the input tables, used by the tests.
 
 RAW_TO_PROCESSED_SQL = _q.upserted(_q.latest_flat(_q.INCREMENT_WHERE))
 

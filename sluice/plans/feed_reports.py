@@ -225,7 +225,7 @@ def cursor_advance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# DuckDB reference SQL over the input tables, used by the tests.
+# DuckDB SQL stating the expected result over the input tables, used by the tests.
 
 KEY_VERSION_HISTORY_SQL = """
 SELECT _CustomerID, count(*) AS "rows", count(DISTINCT _commit_version) AS commits,

@@ -116,7 +116,7 @@ def duplicate_customer_groups(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 # ---------------------------------------------------------------------------------------------
-# DuckDB reference SQL over the input tables, used by the tests.
+# DuckDB SQL stating the expected result over the input tables, used by the tests.
 
 TABLE_SCAN_SQL = "SELECT * FROM processed_customer"
 

@@ -71,7 +71,7 @@ def flatten_row_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# DuckDB reference SQL over the input tables, used by the tests.
+# DuckDB SQL stating the expected result over the input tables, used by the tests.
 
 MAP_KEY_DISCOVERY_SQL = """
 SELECT k AS map_key, count(*) AS profiles, count(v) AS non_null_values, max(length(v)) AS max_value_length

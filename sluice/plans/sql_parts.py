@@ -1,4 +1,4 @@
-"""Shared fragments of the DuckDB reference SQL that the tests compare the jobs with."""
+"""Shared fragments of the DuckDB expected-result SQL that the tests compare the jobs with."""
 
 from sluice.schemas import BUSINESS_COLUMNS
 

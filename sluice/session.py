@@ -17,12 +17,15 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "sluice", **conf: str) -> SparkSession:
+def build_session(master: str | None = "local[*]", app_name: str = "sluice", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
-    Extra keyword settings use underscores for dots, e.g. ``spark_sql_shuffle_partitions="8"``.
+    ``master=None`` leaves the master to ``spark-submit``. Extra keyword settings use
+    underscores for dots, e.g. ``spark_sql_shuffle_partitions="8"``.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for k, v in SESSION_DEFAULTS.items():
         builder = builder.config(k, v)

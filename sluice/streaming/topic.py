@@ -24,7 +24,6 @@ from sluice.sources.tables import (
     TableSpec,
     append_commit,
     conform,
-    create,
     overwrite_partitions,
     read,
     rewrite_partitions,
