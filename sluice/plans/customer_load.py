@@ -109,14 +109,23 @@ def upsert_processed(target: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def write_upsert(
-    spark: SparkSession, spec: TableSpec, source: DataFrame, insert_date: str, staging: str
+    spark: SparkSession,
+    spec: TableSpec,
+    source: DataFrame,
+    insert_date: str,
+    staging: str,
+    *,
+    check_unique: bool = True,
 ) -> list[str]:
     """Upsert a deduplicated source into the stored processed table; return touched Dates.
 
-    Only the Dates holding matched keys plus the insert Date are read and rewritten: a
-    key-only semi join finds them, and only that short list reaches the driver.
+    A source with two rows for one key is refused (``check_unique=False`` skips that job for
+    a source that is unique by construction). Only the Dates holding matched keys plus the
+    insert Date are read and rewritten: a key-only semi join finds them, and only that short
+    list reaches the driver.
     """
-    check_unique_keys(source, KEY)
+    if check_unique:
+        check_unique_keys(source, KEY)
     target_keys = read(spark, spec).select(KEY, "Date")
     touched = [
         r["Date"]
@@ -151,7 +160,8 @@ def run_load(
     source = stage(spark, prepare_increment(changes, run_ts, labels, tie_break), f"{work}/increment/{tag}")
     if source.isEmpty():
         return {"cursor": cursor, "skipped": True}
-    touched = write_upsert(spark, processed, source, run_date(run_ts), f"{work}/staging/{tag}")
+    # One row per key by construction (latest_by_key), so no uniqueness job is needed.
+    touched = write_upsert(spark, processed, source, run_date(run_ts), f"{work}/staging/{tag}", check_unique=False)
     if stop_before_cursor:
         return {"cursor": cursor, "skipped": False, "touched": touched, "cursor_written": False}
     ctl.advance_cursor(spark, control, source_table, run_ts)

@@ -20,6 +20,7 @@ from sluice.functions.names import col
 from sluice.operators.lineage import run_date, with_lineage, with_run_date
 from sluice.plans import customer_load as load
 from sluice.sources import messages as msg
+from sluice.sources.xml import parallelism
 from sluice.sources.tables import (
     TableSpec,
     append_commit,
@@ -72,6 +73,12 @@ def hourly_spec(location: str) -> TableSpec:
     return TableSpec("hourly_message_counts", HOURLY, location, ("day",))
 
 
+def _spread(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    # A micro-batch read from a few files is a few tasks; decoding is CPU work per message.
+    n = parallelism(spark, batch)
+    return batch.repartition(n) if n else batch
+
+
 def _quarantine(decoded: DataFrame, spec: TableSpec, batch_id: int) -> None:
     bad = decoded.where(F.col("format") == "invalid").select(
         "topic", "partition", "offset", "_corrupt_record", F.lit(batch_id).cast("bigint").alias("batch_id")
@@ -94,7 +101,7 @@ def topic_to_raw(
     writer = checkpoint
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = msg.decode(batch, xsd_name, keep=("topic", "partition", "offset", "value")).persist()
+        decoded = msg.decode(_spread(spark, batch), xsd_name, keep=("topic", "partition", "offset", "value")).persist()
         try:
             valid = decoded.where(F.col("format") != "invalid").select(*schemas.RAW_COLUMNS)
             version = version_for_batch(spark, raw, writer, batch_id)
@@ -168,7 +175,9 @@ def latest_per_customer(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = msg.decode(batch, xsd_name, keep=("topic", "partition", "offset", "timestamp", "value")).persist()
+        decoded = msg.decode(
+            _spread(spark, batch), xsd_name, keep=("topic", "partition", "offset", "timestamp", "value")
+        ).persist()
         try:
             _quarantine(decoded, quarantine, batch_id)
             winners = batch_winners(decoded, buckets)
@@ -208,7 +217,10 @@ def processed_upserter(spark: SparkSession, processed: TableSpec, run_ts: dt.dat
         flat = with_run_date(flat, run_ts).select([col(c) for c in schemas.PROCESSED.fieldNames()])
         if flat.isEmpty():
             return
-        load.write_upsert(spark, processed, flat, run_date(run_ts), f"{work}/processed_staging/{batch_id}")
+        # Batch winners hold one row per customer by construction.
+        load.write_upsert(
+            spark, processed, flat, run_date(run_ts), f"{work}/processed_staging/{batch_id}", check_unique=False
+        )
 
     return upsert
 
