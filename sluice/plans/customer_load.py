@@ -268,7 +268,10 @@ def merge_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     untouched = target.join(keys, KEY, "left_anti").agg(F.count(F.lit(1)).alias("untouched"))
     rows = inc.agg(F.count(F.lit(1)).alias("source_rows"))
-    return counts.crossJoin(untouched).crossJoin(rows).select("updated", "inserted", "untouched", "source_rows")
+    # Each side is one aggregate row; they are put side by side on a constant key.
+    one = [F.lit(0).alias("__one")]
+    out = counts.select("*", *one).join(untouched.select("*", *one), "__one").join(rows.select("*", *one), "__one")
+    return out.select("updated", "inserted", "untouched", "source_rows")
 
 
 def touched_partitions(spark: SparkSession, source_dir: str) -> DataFrame:

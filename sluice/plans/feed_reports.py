@@ -65,10 +65,10 @@ def daily_change_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_changed_customers(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` customers with most change rows (ties by key), with their share of all rows."""
     feed = _feed(spark, source_dir)
-    total = feed.agg(F.count(F.lit(1)).alias("total"))
+    total = feed.agg(F.count(F.lit(1)).alias("total"), F.lit(0).alias("__one"))
     per_key = feed.where(col(KEY).isNotNull()).groupBy(KEY).agg(F.count(F.lit(1)).alias("rows"))
     top = per_key.orderBy(F.col("rows").desc(), F.col(KEY).asc()).limit(n)
-    ranked = top.crossJoin(total).select(
+    ranked = top.withColumn("__one", F.lit(0)).join(total, "__one").select(
         F.row_number().over(Window.orderBy(F.col("rows").desc(), F.col(KEY).asc())).alias("rank"),
         KEY,
         "rows",
@@ -241,11 +241,10 @@ FROM raw_customer_feed GROUP BY 1, 2
 """
 
 TOP_CHANGED_CUSTOMERS_SQL = """
-WITH c AS (SELECT _CustomerID, count(*) AS n FROM raw_customer_feed WHERE _CustomerID IS NOT NULL GROUP BY 1),
-     t AS (SELECT count(*) AS total FROM raw_customer_feed)
+WITH c AS (SELECT _CustomerID, count(*) AS n FROM raw_customer_feed WHERE _CustomerID IS NOT NULL GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY n DESC, _CustomerID) AS INTEGER) AS rank, _CustomerID, n AS "rows",
-       n / total AS share
-FROM c, t ORDER BY n DESC, _CustomerID LIMIT 20
+       n / (SELECT count(*) FROM raw_customer_feed) AS share
+FROM c ORDER BY n DESC, _CustomerID LIMIT 20
 """
 
 DEDUP_LATEST_BY_KEY_SQL = f"""

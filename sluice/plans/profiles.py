@@ -74,7 +74,7 @@ def flatten_row_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 # DuckDB SQL stating the expected result over the input tables, used by the tests.
 
 MAP_KEY_DISCOVERY_SQL = """
-SELECT k AS map_key, count(*) AS profiles, count(v) AS non_null_values, max(length(v)) AS max_value_length
+SELECT k AS map_key, count(*) AS profiles, count(v) AS non_null_values, CAST(max(length(v)) AS INTEGER) AS max_value_length
 FROM (SELECT unnest(map_keys(attributes)) AS k, unnest(map_values(attributes)) AS v FROM customer_profiles)
 GROUP BY 1
 """
