@@ -49,26 +49,28 @@ def merge_rows(
       target columns not in ``insert`` are NULL;
     * target only: unchanged. Nothing is deleted.
 
-    One full outer join on the key; both sides are shuffled by it once.
+    Written as target LEFT JOIN source (updated and kept rows) plus source ANTI JOIN the
+    target's keys (inserted rows). When the source is small, adaptive execution broadcasts
+    it and the target rows are never shuffled; only the target's key column is, for the
+    anti join.
     """
-    t = target.select(*[col(c) for c in target.columns], F.lit(True).alias("__t__"))
     s = source.select(*[col(c).alias(_S + c) for c in source.columns], F.lit(True).alias("__s__"))
-    joined = t.join(s, col(key) == source_value(key), "full_outer")
-    matched = F.col("__t__").isNotNull() & F.col("__s__").isNotNull()
-    in_target = F.col("__t__").isNotNull()
-    out = []
+    joined = target.join(s, col(key) == source_value(key), "left")
+    matched = F.col("__s__").isNotNull()
+    kept = []
     for f in target.schema.fields:
         c = f.name
-        ins = insert.get(c)
+        value = F.when(matched, source_value(c)).otherwise(col(c)) if c in update else col(c)
+        kept.append(value.cast(f.dataType).alias(c))
+    target_keys = target.select(col(key).alias(_S + key)).where(F.col(_S + key).isNotNull())
+    new = s.join(target_keys, _S + key, "left_anti")
+    added = []
+    for f in target.schema.fields:
+        ins = insert.get(f.name)
         if isinstance(ins, str):
             ins = source_value(ins)
-        ins = (ins if ins is not None else F.lit(None)).cast(f.dataType)
-        if c in update:
-            value = F.when(matched, source_value(c)).when(in_target, col(c)).otherwise(ins)
-        else:
-            value = F.when(in_target, col(c)).otherwise(ins)
-        out.append(value.cast(f.dataType).alias(c))
-    return joined.select(out)
+        added.append((ins if ins is not None else F.lit(None)).cast(f.dataType).alias(f.name))
+    return joined.select(kept).unionByName(new.select(added))
 
 
 def merge_actions(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
