@@ -129,3 +129,19 @@ def test_read_xml_files_from_a_folder(spark, tmp_path):
     assert rows[("b.xml", 1)]["CompanyName"] == "Zürich & Co"
     scanned = xml.read_xml(spark, str(folder))
     assert scanned.where("Fax = '1'").count() == 1 and scanned.count() == 3
+
+
+def test_ingest_a_folder_into_raw(spark, tmp_path):
+    from sluice.plans.xml_ingest import ingest, quarantine_spec
+    from sluice.sources import tables as tb
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "a.xml").write_text(wrap(record("A1"), record("A2", postal="-1")), encoding="utf-8")
+    raw = tb.create_raw(spark, tb.raw_spec(str(tmp_path / "raw")))
+    quarantine = tb.create(spark, quarantine_spec(str(tmp_path / "quarantine")))
+    done = ingest(spark, xml.read_files(spark, str(folder)), xml.ship_xsd(spark, XSD), raw, quarantine)
+    assert (done["records"], done["valid"]) == (2, 1)
+    again = ingest(spark, xml.read_files(spark, str(folder)), xml.ship_xsd(spark, XSD), raw, quarantine)
+    assert again["version"] == done["version"] + 1
+    assert tb.read(spark, raw).count() == 2 and tb.read(spark, quarantine).count() == 2
