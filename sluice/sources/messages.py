@@ -105,15 +105,26 @@ def subscribe_folder(spark: SparkSession, folder: str, *, max_files_per_trigger:
 
 
 def subscribe_kafka(
-    spark: SparkSession, servers: str, topic: str, *, max_offsets_per_trigger: int = 100_000, **options: str
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    *,
+    max_offsets_per_trigger: int = 100_000,
+    min_partitions: int | None = None,
+    **options: str,
 ) -> DataFrame:
-    """A Kafka topic read as a stream from the earliest offset with a per-trigger cap."""
+    """A Kafka topic read as a stream from the earliest offset with a per-trigger cap.
+
+    ``min_partitions`` (default: the cluster's parallelism) lets Spark split a large topic
+    partition - one holding a hot key - over several tasks.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
         .option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        .option("minPartitions", min_partitions or spark.sparkContext.defaultParallelism)
     )
     for k, v in options.items():
         reader = reader.option(k, v)

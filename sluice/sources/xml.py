@@ -74,8 +74,8 @@ def split_records(
 
     With ``keep_empty_files`` a file with no record keeps one row with NULL position and record.
     With ``spread`` the records are dealt round-robin over that many tasks, so parsing and
-    validation - the costly part - use every core even when a few files (or one big one) are
-    read by a single task. Positions are fixed before records move.
+    validation - the costly part - use every core even when one big file holds many of the
+    records. Positions are fixed before records move.
     """
     start = f"(?=<{row_tag}[\\s/>])"
     end = f"</{row_tag}>"
@@ -96,14 +96,21 @@ def split_records(
 
 
 def parallelism(spark, files: DataFrame | None = None) -> int | None:
-    """How many tasks to spread per-record work over, or None when the input is already read
-    by at least as many tasks as there are cores (then spreading would only add a shuffle)."""
+    """How many tasks to spread per-row work over, or None when the input is already read by
+    at least as many tasks as there are cores (then spreading would only add a shuffle)."""
     cores = max(1, spark.sparkContext.defaultParallelism)
     if files is not None and files.rdd.getNumPartitions() >= cores:
         return None
     return cores
 
 
+def record_partitions(spark, files: DataFrame) -> int:
+    """Tasks to deal XML records over before parsing: at least one per core, and at least as
+    many as read the files, so the count grows with the data. Records are always dealt out
+    because one landed file may hold a large share of all records."""
+    return max(max(1, spark.sparkContext.defaultParallelism), files.rdd.getNumPartitions())
+
+
 def parse_record(record: Column, schema: T.StructType = schemas.RAW, xsd_name: str | None = None) -> Column:
     """Parse one record's text into ``schema`` plus ``_corrupt_record``.
 
@@ -163,7 +170,7 @@ def read_xml(
     ``schema`` (every leaf as text by default).
     """
     files = read_files(spark, path)
-    records = split_records(files, row_tag=row_tag, spread=parallelism(spark, files))
+    records = split_records(files, row_tag=row_tag, spread=record_partitions(spark, files))
     if xsd is not None:
         return validate_records(records, ship_xsd(spark, xsd))
     return scan_records(records, schema=schema or schemas.XML_SCAN)
