@@ -150,8 +150,10 @@ def raw_spec(location: str, name: str = "raw_customer_table", *, with_source: bo
 
 
 def _commit_log_spec(raw: TableSpec) -> TableSpec:
-    # A folder starting with '_' is hidden from the data files of the table.
-    return TableSpec(raw.name + "_commits", COMMIT_LOG, raw.location + "/_commits", ("commit_version",))
+    # A folder starting with '_' is hidden from the data files of the table. The log is one
+    # unpartitioned folder of small append-only files, so it stays cheap to list however
+    # many commits the table has; a commit written twice (a replay) is resolved on read.
+    return TableSpec(raw.name + "_commits", COMMIT_LOG, raw.location + "/_commits")
 
 
 def create_raw(spark: SparkSession, raw: TableSpec) -> TableSpec:
@@ -161,8 +163,16 @@ def create_raw(spark: SparkSession, raw: TableSpec) -> TableSpec:
 
 
 def commit_log(spark: SparkSession, raw: TableSpec) -> DataFrame:
-    """One row per commit: version, commit time and the stream batch that wrote it (if any)."""
-    return read(spark, _commit_log_spec(raw))
+    """One row per commit: version, commit time and the stream batch that wrote it (if any).
+
+    A version logged more than once (its batch was replayed and rewrote the commit) keeps
+    its latest entry, which matches the data the replay left.
+    """
+    log = read(spark, _commit_log_spec(raw))
+    latest = F.max_by(F.struct("commit_timestamp", "batch_id", "writer"), "commit_timestamp")
+    return log.groupBy("commit_version").agg(latest.alias("e")).select(
+        "commit_version", "e.commit_timestamp", "e.batch_id", "e.writer"
+    )
 
 
 def last_commit(spark: SparkSession, raw: TableSpec) -> tuple[int, dt.datetime | None]:
@@ -189,7 +199,7 @@ def append_commit(
     The batch is stamped with ``_change_type``, the commit version and the commit time, and
     written into the partition of its version with a dynamic overwrite: writing the same
     version again (a replayed stream batch) replaces that commit instead of adding to it.
-    The commit log row is written after the data.
+    The commit log entry is appended after the data.
     """
     last_v, last_t = last_commit(spark, raw)
     if version is None:
@@ -206,7 +216,7 @@ def append_commit(
     )
     overwrite_partitions(stamped, raw)
     log = spark.createDataFrame([(version, now, batch_id, writer)], COMMIT_LOG)
-    overwrite_partitions(log, _commit_log_spec(raw))
+    append(log, _commit_log_spec(raw))
     return version, now
 
 
@@ -224,7 +234,7 @@ def append_versions(spark: SparkSession, df: DataFrame, raw: TableSpec, commits:
         F.lit(None).cast("bigint").alias("batch_id"),
         F.lit(None).cast("string").alias("writer"),
     )
-    overwrite_partitions(log, _commit_log_spec(raw), cluster=True)
+    append(log, _commit_log_spec(raw))
 
 
 def version_for_batch(spark: SparkSession, raw: TableSpec, writer: str, batch_id: int) -> int | None:
