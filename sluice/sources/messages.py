@@ -72,22 +72,40 @@ def encode(records: DataFrame, key: str = "_CustomerID") -> DataFrame:
 def publish_folder(messages: DataFrame, folder: str, *, files: int | None = None) -> None:
     """Append messages to a message folder (Parquet).
 
-    With ``files``, the messages are written as that many files, one after another: file ``i``
-    holds the ``i``-th slice of every topic partition's offsets, the way a consumer of all
-    partitions would receive them. A stream reading the folder a few files per trigger then
-    sees each partition in offset order and event time advancing evenly across partitions.
+    With ``files``, the messages are written as that many files, one after another. Each
+    topic partition is cut into contiguous offset ranges where its running maximum event
+    time crosses common time boundaries, so file ``i`` holds every partition's messages up to
+    the same point in time - the way a consumer keeping pace on all partitions receives them.
+    A stream reading the folder a few files per trigger sees each partition in offset order
+    and event time advancing evenly across partitions (a busy partition does not fall behind
+    the watermark). Late messages stay at their offsets.
     """
-    if files is None or not {"partition", "offset"} <= set(messages.columns):
+    if files is None or not {"partition", "offset", "timestamp"} <= set(messages.columns):
         (messages if files is None else messages.repartition(files)).write.mode("append").parquet(folder)
         return
-    bounds = messages.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    sliced = messages.join(F.broadcast(bounds), "partition").select(
-        *[col(c) for c in messages.columns],
-        F.floor((F.col("offset") - F.col("lo")) * files / (F.col("hi") - F.col("lo") + 1)).cast("int").alias("__slice"),
+    from sluice.operators.sequence import with_running_max_before
+
+    group = ["topic", "partition"] if "topic" in messages.columns else ["partition"]
+    scanned = with_running_max_before(messages, group, "offset", "timestamp")
+    reached = F.unix_micros(F.greatest(F.col("max_before"), F.col("timestamp")))
+    span = messages.agg(
+        F.min(F.unix_micros("timestamp")).alias("lo"), F.max(F.unix_micros("timestamp")).alias("hi")
     )
-    for i in range(files):
-        part = sliced.where(F.col("__slice") == i).drop("__slice")
-        part.sortWithinPartitions("partition", "offset").write.mode("append").parquet(folder)
+    sliced = scanned.join(F.broadcast(span), how="inner").select(
+        *[col(c) for c in messages.columns],
+        F.least(
+            F.lit(files - 1),
+            F.floor((reached - F.col("lo")) * files / (F.col("hi") - F.col("lo") + 1)),
+        ).cast("int").alias("__slice"),
+    ).persist()
+    try:
+        # One file per slice, like a log segment: a reader taking one file per trigger never
+        # sees a later slice before an earlier one. Choose ``files`` so a slice stays small.
+        for i in range(files):
+            part = sliced.where(F.col("__slice") == i).drop("__slice").coalesce(1)
+            part.sortWithinPartitions("partition", "offset").write.mode("append").parquet(folder)
+    finally:
+        sliced.unpersist()
 
 
 def read_folder(spark: SparkSession, folder: str, schema=schemas.MESSAGES) -> DataFrame:
