@@ -89,9 +89,12 @@ def publish_folder(messages: DataFrame, folder: str, *, files: int | None = None
     scanned = with_running_max_before(messages, group, "offset", "timestamp")
     reached = F.unix_micros(F.greatest(F.col("max_before"), F.col("timestamp")))
     span = messages.agg(
-        F.min(F.unix_micros("timestamp")).alias("lo"), F.max(F.unix_micros("timestamp")).alias("hi")
+        F.min(F.unix_micros("timestamp")).alias("lo"),
+        F.max(F.unix_micros("timestamp")).alias("hi"),
+        F.lit(0).alias("__one"),
     )
-    sliced = scanned.join(F.broadcast(span), how="inner").select(
+    # One row of time bounds, attached on a constant key.
+    sliced = scanned.withColumn("__one", F.lit(0)).join(F.broadcast(span), "__one").select(
         *[col(c) for c in messages.columns],
         F.least(
             F.lit(files - 1),
