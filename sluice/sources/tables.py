@@ -352,5 +352,6 @@ def rewrite_partitions(
     new_rows.write.mode("overwrite").partitionBy(part).parquet(staging)
     _journal(spark, spec, staging, "staged")
     staged = TableSpec(spec.name + "_staging", spec.schema, staging, spec.partition_by)
-    overwrite_partitions(read(spark, staged), spec, cluster=len(values) > 1)
+    # The staged files are already grouped by partition value, so no second shuffle.
+    overwrite_partitions(read(spark, staged), spec)
     _journal(spark, spec, staging, "published")
