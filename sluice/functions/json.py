@@ -21,6 +21,17 @@ _STRING_FIELDS = ("CompanyName", "ContactName", "ContactTitle", "Phone")
 _ADDRESS_STRINGS = ("Address", "City", "Country", "Region")
 
 
+def parse_whole_json(text: Column) -> Column:
+    """The text as a variant, or NULL unless it is one JSON value and nothing else.
+
+    ``try_parse_json`` stops after the first value. Text that follows it breaks the value's use
+    as the only element of an array or as the only field of an object.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    member = F.try_parse_json(F.concat(F.lit('{"r":'), text, F.lit("}"))).isNotNull()
+    return F.when(alone & member, F.try_parse_json(text))
+
+
 def record_to_json(prefix: str = "") -> Column:
     """The six raw columns as one JSON object; NULL fields (and a NULL address) are omitted."""
     return F.to_json(F.struct(*[col(prefix + c).alias(c) for c in RAW_COLUMNS]))
@@ -46,13 +57,13 @@ def _only_keys(obj_json: Column, allowed) -> Column:
 def json_record(text: Column, v: Column | None = None) -> tuple[Column, Column]:
     """``(valid, record)`` for a JSON payload given as text.
 
-    ``v`` is the payload already parsed with ``try_parse_json`` (pass a column computed in an
+    ``v`` is the payload already parsed with :func:`parse_whole_json` (pass a column computed in an
     earlier projection so it is parsed once). ``valid`` is true only for a payload meeting
     the rules above (never NULL); ``record`` is the decoded raw record struct, meaningful
     where ``valid`` holds.
     """
     if v is None:
-        v = F.try_parse_json(text)
+        v = parse_whole_json(text)
     top = F.schema_of_variant(v)
     is_object = F.coalesce(top.startswith("OBJECT"), F.lit(False))
     addr = F.variant_get(v, "$.FullAddress", "variant")

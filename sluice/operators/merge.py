@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -37,11 +38,13 @@ def check_unique_keys(source: DataFrame, key: str) -> None:
 def merge_rows(
     target: DataFrame,
     source: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     update: Sequence[str],
     insert: Mapping[str, Column | str],
+    *,
+    new: DataFrame | None = None,
 ) -> DataFrame:
-    """Rows of ``target`` after upserting ``source`` on ``target.key = source.key``.
+    """Rows of ``target`` after upserting ``source`` where all ``key`` columns are equal.
 
     * matched: the ``update`` columns take the source values, NULLs included; others stay;
     * source only (a NULL key never matches): a new row, each target column from ``insert``,
@@ -51,19 +54,24 @@ def merge_rows(
 
     Written as target LEFT JOIN source (updated and kept rows) plus source ANTI JOIN the
     target's keys (inserted rows). When the source is small, adaptive execution broadcasts
-    it and the target rows are never shuffled; only the target's key column is, for the
-    anti join.
+    it and the target rows are never shuffled; only the target's key columns are, for the
+    anti join. Where the source rows without a match are known, ``new`` gives them and there is
+    no anti join.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     s = source.select(*[col(c).alias(_S + c) for c in source.columns], F.lit(True).alias("__s__"))
-    joined = target.join(s, col(key) == source_value(key), "left")
+    equal = functools.reduce(lambda a, b: a & b, [col(k) == source_value(k) for k in keys])
+    joined = target.join(s, equal, "left")
     matched = F.col("__s__").isNotNull()
     kept = []
     for f in target.schema.fields:
         c = f.name
         value = F.when(matched, source_value(c)).otherwise(col(c)) if c in update else col(c)
         kept.append(value.cast(f.dataType).alias(c))
-    target_keys = target.select(col(key).alias(_S + key)).where(F.col(_S + key).isNotNull())
-    new = s.join(target_keys, _S + key, "left_anti")
+    if new is None:
+        new = s.join(target.select([col(k).alias(_S + k) for k in keys]).dropna(), [_S + k for k in keys], "left_anti")
+    else:
+        new = new.select(*[col(c).alias(_S + c) for c in source.columns])
     added = []
     for f in target.schema.fields:
         ins = insert.get(f.name)

@@ -1,153 +1,116 @@
-"""Flatten structs, arrays and maps to any depth.
+"""Flat columns from nested ones: structs, arrays and maps of any depth.
 
-Generated names: a struct field becomes ``parent.child``, an array element ``parent[]`` with
-its position in ``parent_index``, a map entry ``parent->key``. The first complex column is
-expanded each round and its outputs go to the end of the schema, so column order is
-breadth-first. Sibling arrays are exploded one after the other: their rows multiply (a cross
-product, not a zip). NULL or empty arrays keep their row with a NULL element.
+One walk over the schema finds every flat column and the expression that yields it. A struct
+field is named ``parent.child``, an array's element ``parent[]`` (its position ``parent_index``)
+and a map's entry ``parent->key``. Columns keep the order of the schema, and of the keys.
+
+Arrays become rows: sibling arrays multiply (a cross product, not a zip), and a NULL or empty
+array keeps its row with a NULL element. The keys of a map are looked up on the input rows, before
+any array has multiplied them. Names that are equal but for case get ``_2``, ``_3`` and so on in
+column order, because tables and files do not tell them apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.names import col, quote
 
-COMPLEX = (T.StructType, T.ArrayType, T.MapType)
-
-
-def complex_fields(df: DataFrame) -> dict[str, T.DataType]:
-    """Complex top-level columns in schema order."""
-    return {f.name: f.dataType for f in df.schema.fields if isinstance(f.dataType, COMPLEX)}
-
-
-def _check_new_names(df: DataFrame, drop: str, new: Sequence[str]) -> None:
-    # Generated names must be new. Names differing only in case (map keys such as 'tier' and
-    # 'Tier') are kept apart: existing columns are never looked up by name again, so Spark's
-    # case-insensitive resolution cannot confuse them.
-    kept = {c for c in df.columns if c != drop}
-    seen: set[str] = set()
-    for n in new:
-        if n in kept or n in seen:
-            raise ValueError(f"flattening {drop!r} would create a duplicate column {n!r}")
-        seen.add(n)
-
-
-def _replace(df: DataFrame, name: str, new_cols: list) -> DataFrame:
-    """Drop column ``name`` and append ``new_cols``, without re-resolving the other columns."""
-    return df.select("*", *new_cols).drop(name)
-
-
-def flatten_struct(df: DataFrame, name: str, sep: str = ".") -> DataFrame:
-    """Replace one struct column with its fields (one level); they go to the end."""
-    dtype = df.schema[name].dataType
-    if not isinstance(dtype, T.StructType):
-        raise ValueError(f"column {name!r} is not a struct column")
-    new = [name + sep + f.name for f in dtype.fields]
-    _check_new_names(df, name, new)
-    fields = [col(name).getField(f.name).alias(n) for f, n in zip(dtype.fields, new)]
-    return _replace(df, name, fields)
-
-
-def explode_array(df: DataFrame, name: str, with_index: bool = False, sep: str = "[]") -> DataFrame:
-    """One row per element; a NULL or empty array keeps its row with a NULL element.
-
-    With ``with_index`` a 0-based position column ``<name>_index`` comes before the element.
-    """
-    if not isinstance(df.schema[name].dataType, T.ArrayType):
-        raise ValueError(f"column {name!r} is not an array column")
-    element = name + sep
-    if with_index:
-        index = f"{name}_index"
-        _check_new_names(df, name, [index, element])
-        return _replace(df, name, [F.posexplode_outer(col(name)).alias(index, element)])
-    _check_new_names(df, name, [element])
-    return _replace(df, name, [F.explode_outer(col(name)).alias(element)])
-
-
-def map_keys(df: DataFrame, name: str, max_keys: int | None = None) -> list:
-    """Distinct keys of a map column across all rows, sorted (runs one job).
-
-    Only the distinct keys reach the driver. With ``max_keys`` more keys than that is an
-    error, since each key becomes a column.
-    """
-    keys_df = df.select(F.explode(F.map_keys(col(name))).alias("k")).distinct()
-    if max_keys is not None:
-        keys_df = keys_df.limit(max_keys + 1)
-    keys = [r["k"] for r in keys_df.collect()]
-    if max_keys is not None and len(keys) > max_keys:
-        raise ValueError(f"map column {name!r} has more than {max_keys} distinct keys")
-    return sorted(keys, key=lambda k: (str(type(k)), k))
-
-
-def flatten_map(
-    df: DataFrame,
-    name: str,
-    sep: str = "->",
-    keys: Sequence | None = None,
-    max_keys: int | None = None,
-) -> DataFrame:
-    """One column ``<name><sep><key>`` per key; a key missing from a row's map gives NULL.
+NESTED = (T.StructType, T.ArrayType, T.MapType)
+
+
+def distinct_names(names: Sequence[str]) -> list[str]:
+    """The names with a number after each that equals an earlier one but for case."""
+    taken: set[str] = set()
+    out = []
+    for name in names:
+        free, number = name, 1
+        while free.lower() in taken:
+            number += 1
+            free = f"{name}_{number}"
+        taken.add(free.lower())
+        out.append(free)
+    return out
+
+
+class _Walk:
+    """The flat columns found so far, and the input with one row per array element."""
+
+    def __init__(self, df: DataFrame, positions: bool, keys: Mapping[str, Sequence]):
+        self.source = df
+        self.rows = df
+        self.positions = positions
+        self.keys = keys
+        self.found: list[tuple[str, Column]] = []
+        self.arrays = 0
+
+    def visit(self, name: str, kind: T.DataType, value: Column, held: Column, levels: int | None) -> None:
+        """Add the flat columns of one value.
+
+        ``value`` is the value in ``rows``; ``held`` is an array of all such values in one row of
+        the source, through which keys are found.
+        """
+        if levels == 0 or not isinstance(kind, NESTED):
+            self.found.append((name, value))
+            return
+        deeper = None if levels is None else levels - 1
+        present = F.filter(held, lambda v: v.isNotNull())
+        if isinstance(kind, T.MapType):
+            for key in self.keys.get(name) or self.keys_in(present):
+                entry = lambda m: F.try_element_at(m, F.lit(key))
+                self.visit(f"{name}->{key}", kind.valueType, entry(value), F.transform(present, entry), deeper)
+        elif isinstance(kind, T.StructType):
+            for field in kind.fields:
+                member = lambda s: s.getField(field.name)
+                self.visit(f"{name}.{field.name}", field.dataType, member(value), F.transform(present, member), deeper)
+        else:
+            self.arrays += 1
+            element, position = f"element {self.arrays}", f"position {self.arrays}"
+            self.rows = self.rows.select("*", F.posexplode_outer(value).alias(position, element))
+            if self.positions:
+                self.found.append((f"{name}_index", col(position)))
+            self.visit(f"{name}[]", kind.elementType, col(element), F.flatten(present), deeper)
 
-    Keys are discovered with :func:`map_keys` unless given; given keys set the column order.
-    A map column with no keys at all disappears.
-    """
-    if not isinstance(df.schema[name].dataType, T.MapType):
-        raise ValueError(f"column {name!r} is not a map column")
-    if keys is None:
-        keys = map_keys(df, name, max_keys)
-    new = [f"{name}{sep}{k}" for k in keys]
-    _check_new_names(df, name, new)
-    values = [F.try_element_at(col(name), F.lit(k)).alias(n) for k, n in zip(keys, new)]
-    return _replace(df, name, values)
+    def keys_in(self, maps: Column) -> list:
+        """Distinct keys of an array of maps over all source rows, in order (runs one job)."""
+        keys = self.source.select(F.explode(F.flatten(F.transform(maps, F.map_keys))).alias("key")).distinct()
+        return sorted(row["key"] for row in keys.collect())
 
 
 def flatten(
     df: DataFrame,
     *,
+    only: str | None = None,
+    levels: int | None = None,
     with_index: bool = False,
     sort_columns: bool = False,
     map_keys_by_column: Mapping[str, Sequence] | None = None,
-    max_map_keys: int | None = None,
 ) -> DataFrame:
-    """Expand complex columns until none is left.
+    """Replace nested columns by flat ones.
 
-    ``map_keys_by_column`` gives the keys of map columns (by generated name) so no discovery
-    job runs for them; streams must give them. ``sort_columns`` orders the result by quoted
-    name in code-point order.
+    ``only`` names one column to flatten and ``levels`` how deep (by default all, to the end).
+    ``map_keys_by_column`` gives keys of map columns by generated name, so that no job looks for
+    them; streams must give them. A map without keys leaves no column. ``sort_columns`` orders
+    the result by quoted name in code-point order.
     """
-    given = dict(map_keys_by_column or {})
-    fields = complex_fields(df)
-    while fields:
-        name, dtype = next(iter(fields.items()))
-        if isinstance(dtype, T.StructType):
-            df = flatten_struct(df, name)
-        elif isinstance(dtype, T.ArrayType):
-            df = explode_array(df, name, with_index)
-        else:
-            df = flatten_map(df, name, keys=given.get(name), max_keys=max_map_keys)
-        fields = complex_fields(df)
+    if only is not None and only not in df.columns:
+        raise ValueError(f"there is no column {only!r}")
+    # Plain names while walking: the columns' own may hold dots or differ only in case.
+    walk = _Walk(df.toDF(*[f"column {i}" for i in range(len(df.columns))]), with_index, map_keys_by_column or {})
+    for i, field in enumerate(df.schema.fields):
+        value = col(f"column {i}")
+        walk.visit(field.name, field.dataType, value, F.array(value), levels if only in (None, field.name) else 0)
     if sort_columns:
-        df = sort_columns_by_name(df)
-    return df
-
-
-def sort_columns_by_name(df: DataFrame) -> DataFrame:
-    """Order columns by quoted name in code-point order (upper case, then '_', then lower).
-
-    Columns are moved by position, so names differing only in case stay distinct.
-    """
-    names = df.columns
-    order = sorted(range(len(names)), key=lambda i: quote(names[i]))
-    slots = df.toDF(*[f"c{i}" for i in range(len(names))])
-    return slots.select(*[f"c{i}" for i in order]).toDF(*[names[i] for i in order])
+        walk.found.sort(key=lambda column: quote(column[0]))
+    names = distinct_names([name for name, _ in walk.found])
+    return walk.rows.select(*[value.alias(name) for name, (_, value) in zip(names, walk.found, strict=True)])
 
 
-def flat_row_count(phones, orders) -> "F.Column":
+def flat_row_count(phones, orders) -> Column:
     """Rows full flattening makes for one profile: phones times the order-and-sku rows.
 
     Mirrors :func:`flatten` without running it: a NULL or empty array counts 1, NULL elements

@@ -18,39 +18,12 @@ def quantiles(df: DataFrame, column: str, qs: Sequence[float], accuracy: int = 1
     ).select(F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("i") + 1).alias("q"), "value")
 
 
-def heavy_hitters(
-    df: DataFrame,
-    key: str,
-    min_share: float,
-    *,
-    sample_rows: int = 1_000_000,
-    seed: int = 17,
-) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
     """Keys holding at least ``min_share`` of all rows, with their exact row counts.
 
-    Two passes, neither of which shuffles every key: a row sample of about ``sample_rows``
-    rows proposes candidates at half the share (so at most ``2 / min_share`` keys, a bound
-    that does not grow with the data), then one scan counts just those keys exactly. Below
-    ``sample_rows`` rows the sample is the whole table. NULL keys are never reported.
+    Rows are counted per key before the shuffle, so a heavy key sends one row per task. NULL keys
+    count towards the total but are never reported.
     """
+    counts = df.groupBy(col(key)).agg(F.count(F.lit(1)).alias("rows"))
     total = df.count()
-    if total == 0:
-        return df.select(col(key)).where(F.lit(False)).withColumn("rows", F.lit(0).cast("bigint"))
-    fraction = min(1.0, sample_rows / total)
-    sampled = df.where(col(key).isNotNull())
-    if fraction < 1.0:
-        sampled = sampled.sample(fraction=fraction, seed=seed)
-    floor = (min_share / 2.0) * fraction * total
-    limit = int(2.0 / min_share) + 1
-    candidates = [
-        r[0]
-        for r in sampled.groupBy(col(key)).count().where(F.col("count") >= floor)
-        .orderBy(F.col("count").desc()).limit(limit).collect()
-    ]
-    counts = (
-        df.where(col(key).isin(candidates))
-        .groupBy(col(key))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .where(F.col("rows") >= F.lit(min_share * total))
-    )
-    return counts
+    return counts.where(col(key).isNotNull() & (F.col("rows") >= F.lit(min_share * total)))

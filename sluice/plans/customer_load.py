@@ -102,10 +102,12 @@ def bounded_changes(feed: DataFrame, cursor: dt.datetime | None, run_ts: dt.date
     return changes_since(feed, cursor).where(F.col("_commit_timestamp") < F.lit(run_ts))
 
 
-def upsert_processed(target: DataFrame, source: DataFrame) -> DataFrame:
-    """The processed rows after upserting ``source``: business columns updated, new keys inserted."""
+def upsert_processed(target: DataFrame, source: DataFrame, new: DataFrame | None = None) -> DataFrame:
+    """The processed rows after upserting ``source``: business columns updated, new keys inserted.
+
+    ``new`` gives the source rows that have no match, if they are known."""
     insert = {c: c for c in schemas.PROCESSED.fieldNames()}
-    return merge_rows(target, source, KEY, schemas.BUSINESS_COLUMNS, insert)
+    return merge_rows(target, source, KEY, schemas.BUSINESS_COLUMNS, insert, new=new)
 
 
 def write_upsert(
@@ -120,19 +122,21 @@ def write_upsert(
     """Upsert a deduplicated source into the stored processed table; return touched Dates.
 
     A source with two rows for one key is refused (``check_unique=False`` skips that job for
-    a source that is unique by construction). Only the Dates holding matched keys plus the
-    insert Date are read and rewritten: a key-only semi join finds them, and only that short
-    list reaches the driver.
+    a source that is unique by construction). One look at the target's keys finds the Dates of
+    every source row and is stored: it tells which Dates to rewrite and which rows are new. Only
+    the list of Dates reaches the driver.
     """
     if check_unique:
         check_unique_keys(source, KEY)
-    target_keys = read(spark, spec).select(KEY, "Date")
-    touched = [
-        r["Date"]
-        for r in target_keys.join(source.select(KEY), KEY, "left_semi").select("Date").distinct().collect()
-    ]
+    finish_pending_publishes(spark, spec)
+    keys = read(spark, spec).select(KEY, "Date").join(source.select(KEY), KEY, "left_semi")
+    dates = keys.groupBy(KEY).agg(F.collect_set("Date").alias("dates"))
+    located = stage(spark, source.join(dates, KEY, "left"), f"{staging}-located")
+    touched = [r[0] for r in located.select(F.explode("dates")).distinct().collect()]
     values = sorted(set(touched) | {insert_date})
-    rewrite_partitions(spark, spec, values, lambda current: upsert_processed(current, source), staging)
+    matched, new = located.where("dates IS NOT NULL"), located.where("dates IS NULL")
+    rewrite_partitions(
+        spark, spec, values, lambda current: upsert_processed(current, matched.drop("dates"), new.drop("dates")), staging)
     return values
 
 
@@ -149,11 +153,7 @@ def run_load(
     stop_before_cursor: bool = False,
     tie_break: list | None = None,
 ) -> dict:
-    """One incremental run. Returns what it did; an empty increment skips upsert and cursor.
-
-    A publish left unfinished by an earlier run is completed first.
-    """
-    finish_pending_publishes(spark, processed)
+    """One incremental run. Returns what it did; an empty increment skips upsert and cursor."""
     cursor = ctl.get_cursor(read(spark, control), source_table)
     changes = bounded_changes(feed, cursor, run_ts)
     tag = run_ts.strftime("%Y%m%dT%H%M%S")

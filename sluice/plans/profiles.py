@@ -15,33 +15,33 @@ def _profiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def flatten_struct(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profiles with the ``details`` struct replaced by its fields (one level)."""
-    return nested.flatten_struct(_profiles(spark, source_dir), "details")
+    return nested.flatten(_profiles(spark, source_dir), only="details", levels=1)
 
 
 def explode_array(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per phone number of each profile (profiles without phones keep a row)."""
-    return nested.explode_array(_profiles(spark, source_dir), "phone_numbers")
+    return nested.flatten(_profiles(spark, source_dir), only="phone_numbers", levels=1)
 
 
 def explode_array_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """As :func:`explode_array`, with the phone's 0-based position."""
-    return nested.explode_array(_profiles(spark, source_dir), "phone_numbers", with_index=True)
+    return nested.flatten(_profiles(spark, source_dir), only="phone_numbers", levels=1, with_index=True)
 
 
 def flatten_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile id plus one column per distinct key of the ``attributes`` map."""
     p = _profiles(spark, source_dir).select("profile_id", "attributes")
-    return nested.flatten_map(p, "attributes", max_keys=10_000)
+    return nested.flatten(p, only="attributes", levels=1)
 
 
 def flatten_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profiles with every struct, array and map expanded (sibling arrays multiply rows)."""
-    return nested.flatten(_profiles(spark, source_dir), with_index=True, max_map_keys=10_000)
+    return nested.flatten(_profiles(spark, source_dir), with_index=True)
 
 
 def flatten_sorted_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """:func:`flatten_all` with the columns ordered by name."""
-    return nested.flatten(_profiles(spark, source_dir), sort_columns=True, max_map_keys=10_000)
+    return nested.flatten(_profiles(spark, source_dir), sort_columns=True)
 
 
 def map_key_discovery(spark: SparkSession, source_dir: str) -> DataFrame:

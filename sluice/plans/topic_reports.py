@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice import schemas
+from sluice.functions.json import parse_whole_json
 from sluice.operators.sequence import with_previous, with_running_max_before
 from sluice.sources import messages as msg
 from sluice.sources import xml
@@ -51,7 +52,7 @@ def payload_format_split(spark: SparkSession, source_dir: str) -> DataFrame:
 def schema_drift_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     """Field names in JSON object payloads that the raw record schema does not declare."""
     m = _messages(spark, source_dir).select("timestamp", msg.payload_text(F.col("value")).alias("t"))
-    m = m.where(F.coalesce(F.schema_of_variant(F.try_parse_json("t")).startswith("OBJECT"), F.lit(False)))
+    m = m.where(F.coalesce(F.schema_of_variant(parse_whole_json(F.col("t"))).startswith("OBJECT"), F.lit(False)))
     top = F.array_except(F.json_object_keys("t"), F.array(*[F.lit(c) for c in schemas.RAW_COLUMNS]))
     nested = F.transform(
         F.array_except(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice import schemas
-from sluice.functions.json import json_record, record_to_json
+from sluice.functions.json import json_record, parse_whole_json, record_to_json
 from sluice.functions.names import col
 from sluice.sources.xml import CORRUPT, parse_record
 
@@ -37,7 +37,7 @@ def decode(messages: DataFrame, xsd_name: str, keep: tuple[str, ...] | None = No
     step1 = messages.select(
         *carried, F.col("value").alias("__value"), payload_text(F.col("value")).alias("__text")
     )
-    step2 = step1.select("*", F.try_parse_json("__text").alias("__v"))
+    step2 = step1.select("*", parse_whole_json(F.col("__text")).alias("__v"))
     json_ok, json_rec = json_record(F.col("__text"), F.col("__v"))
     looks_xml = F.coalesce(F.ltrim(F.col("__text")).startswith("<"), F.lit(False))
     step3 = step2.select(

@@ -204,9 +204,10 @@ def append_commit(
     last_v, last_t = last_commit(spark, raw)
     if version is None:
         version = last_v + 1
-    now = commit_ts or dt.datetime.now(UTC)
-    if last_t is not None and now < last_t.replace(tzinfo=now.tzinfo or UTC):
-        now = last_t.replace(tzinfo=UTC)
+    # Times without a zone, as Spark returns them, are in the driver's local time.
+    now = (commit_ts or dt.datetime.now(UTC)).astimezone(UTC)
+    if last_t is not None:
+        now = max(now, last_t.astimezone(UTC))
     business = T.StructType([f for f in raw.schema.fields if f.name not in schemas.CHANGE_COLUMNS])
     stamped = conform(df, TableSpec(raw.name, business, raw.location)).select(
         "*",
@@ -317,13 +318,13 @@ def finish_pending_publishes(spark: SparkSession, spec: TableSpec) -> list[str]:
     journal = _journal_spec(spec)
     if not exists(spark, journal.location):
         return []
+    # A replayed run stages and publishes under the same path again: its latest entry counts.
     entries = read(spark, journal).groupBy("staging").agg(
-        F.max(F.when(F.col("state") == "published", 1).otherwise(0)).alias("done"),
-        F.min("logged_at").alias("at"),
+        F.max_by("state", "logged_at").alias("state"), F.max("logged_at").alias("at")
     )
-    pending = [r["staging"] for r in entries.where("done = 0").orderBy("at").collect()]
+    pending = [r["staging"] for r in entries.where("state = 'staged'").orderBy("at").collect()]
     for staging in pending:
-        staged = TableSpec(spec.name + "_staging", spec.schema, staging, spec.partition_by)
+        staged = TableSpec(spec.name + "_staging", spec.schema, staging)
         overwrite_partitions(read(spark, staged), spec, cluster=True)
         _journal(spark, spec, staging, "published")
     return pending
@@ -341,17 +342,16 @@ def rewrite_partitions(
     ``build`` receives the current rows of those partitions (a pruned scan) and returns their
     new rows. The new rows are written to ``staging`` first - a durable copy, journalled
     beside the table - and then published with a dynamic partition overwrite; other
-    partitions keep their files. Parquet cannot swap many partitions atomically, so a publish
+    partitions keep their files. A publish that an earlier run left unfinished is finished first. Parquet cannot swap many partitions atomically, so a publish
     cut short is finished from the staged copy by :func:`finish_pending_publishes`.
     """
     if len(spec.partition_by) != 1:
         raise ValueError("rewrite_partitions needs a table partitioned by one column")
+    finish_pending_publishes(spark, spec)
     part = spec.partition_by[0]
     current = read(spark, spec).where(F.col(quote(part)).isin(list(values)))
-    new_rows = _clustered(conform(build(current), spec), spec, True)
-    new_rows.write.mode("overwrite").partitionBy(part).parquet(staging)
+    conform(build(current), spec).write.mode("overwrite").parquet(staging)
     _journal(spark, spec, staging, "staged")
-    staged = TableSpec(spec.name + "_staging", spec.schema, staging, spec.partition_by)
-    # The staged files are already grouped by partition value, so no second shuffle.
-    overwrite_partitions(read(spark, staged), spec)
+    staged = TableSpec(spec.name + "_staging", spec.schema, staging)
+    overwrite_partitions(read(spark, staged), spec, cluster=True)
     _journal(spark, spec, staging, "published")

@@ -72,7 +72,7 @@ def test_flatten_properties(spark, frame):
     schema, data = frame
     df = spark.createDataFrame(data, schema)
     flat = nested.flatten(df, with_index=True)
-    assert not nested.complex_fields(flat)
+    assert not any(isinstance(f.dataType, nested.NESTED) for f in flat.schema.fields)
     expected = sum(rows_of(schema, row) for row in data)
     assert flat.count() == expected
     again = nested.flatten(flat)

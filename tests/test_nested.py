@@ -1,146 +1,85 @@
-"""Flattening structs, arrays and maps."""
+"""Flattening structs, arrays and maps. All rows are made up for the tests."""
 
 import pytest
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
-from sluice.operators import nested
+from sluice.operators.nested import distinct_names, flat_row_count, flatten
+from sluice.plans import profiles
 
 
-def test_flatten_struct_one_level(spark):
-    df = spark.createDataFrame(
-        [(1, ("name1", "address1", 20)), (2, ("name2", "address2", 30)), (3, None)],
-        "id int, details struct<name:string, address:string, age:int>",
-    )
-    out = nested.flatten_struct(df, "details")
-    assert out.columns == ["id", "details.name", "details.address", "details.age"]
-    rows = sorted(tuple(r) for r in out.collect())
-    assert rows == [(1, "name1", "address1", 20), (2, "name2", "address2", 30), (3, None, None, None)]
+def values(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_flatten_map_given_and_discovered_keys(spark):
+def test_one_level_of_a_struct(spark):
     df = spark.createDataFrame(
-        [(1, {"name": "Alice", "age": "25"}), (2, {"name": "Bob"}), (3, None), (4, {})],
-        "id int, details map<string,string>",
-    )
-    given = nested.flatten_map(df, "details", keys=["name", "age"])
-    assert given.columns == ["id", "details->name", "details->age"]
-    assert sorted(tuple(r) for r in given.collect())[0] == (1, "Alice", "25")
-    found = nested.flatten_map(df, "details")
-    assert found.columns == ["id", "details->age", "details->name"]
-    assert sorted(tuple(r) for r in found.collect())[1] == (2, None, "Bob")
-
-
-def test_flatten_map_without_keys_drops_column(spark):
-    df = spark.createDataFrame([(1, None)], "id int, m map<string,string>")
-    assert nested.flatten_map(df, "m").columns == ["id"]
-
-
-def test_case_variant_map_keys_stay_apart(spark):
-    df = spark.createDataFrame([(1, {"tier": "a", "Tier": "B", "x.y": "1"})], "id int, m map<string,string>")
-    out = nested.flatten(df, sort_columns=True)
-    assert out.columns == ["id", "m->Tier", "m->tier", "m->x.y"]
-    assert tuple(out.first()) == (1, "B", "a", "1")
-
-
-NESTED = (
-    "id int, name string, details struct<age:int, gender:string, address:struct<city:string, state:string>>,"
-    " phone_numbers array<struct<type:string, number:string>>"
-)
-
-
-def nested_rows(spark):
-    return spark.createDataFrame(
-        [
-            (1, "John", (30, "M", ("NYC", "NY")), [("home", "123"), ("work", "456")]),
-            (2, "Jane", (25, "F", ("LA", "CA")), [("home", "789")]),
-        ],
-        NESTED,
+        [("k7", (3, ("oak", 2.5))), ("k8", None)], "tag string, box struct<n:int, lid:struct<wood:string, cm:double>>"
     )
+    out = flatten(df, only="box", levels=1)
+    assert out.columns == ["tag", "box.n", "box.lid"]
+    assert values(out.select("tag", "`box.n`")) == [("k7", 3), ("k8", None)]
 
 
-def test_flatten_all_breadth_first(spark):
-    out = nested.flatten(nested_rows(spark))
-    assert out.columns == [
-        "id", "name", "details.age", "details.gender", "details.address.city", "details.address.state",
-        "phone_numbers[].type", "phone_numbers[].number",
-    ]
-    assert out.count() == 3
+def test_map_keys_are_found_or_given(spark):
+    df = spark.createDataFrame([(1, {"zinc": 4, "iron": 9}), (2, {"iron": 1}), (3, {}), (4, None)], "id int, ore map<string,int>")
+    found = flatten(df)
+    assert found.columns == ["id", "ore->iron", "ore->zinc"]
+    assert values(found) == [(1, 9, 4), (2, 1, None), (3, None, None), (4, None, None)]
+    assert flatten(df, map_keys_by_column={"ore": ["zinc"]}).columns == ["id", "ore->zinc"]
+    assert flatten(df.where("id > 2")).columns == ["id"]
 
 
-def test_flatten_all_with_index(spark):
-    out = nested.flatten(nested_rows(spark), with_index=True)
-    assert out.columns == [
-        "id", "name", "details.age", "details.gender", "phone_numbers_index", "details.address.city",
-        "details.address.state", "phone_numbers[].type", "phone_numbers[].number",
-    ]
-    assert sorted(r["phone_numbers_index"] for r in out.collect()) == [0, 0, 1]
+def test_names_that_differ_in_case_survive_a_write(spark, tmp_path):
+    df = spark.createDataFrame([({"lane": "n", "Lane": "N", "LANE": "x"},)], "m map<string,string>")
+    flatten(df).write.parquet(str(tmp_path / "flat"))
+    back = spark.read.parquet(str(tmp_path / "flat"))
+    assert back.columns == ["m->LANE", "m->Lane_2", "m->lane_3"]
+    assert values(back) == [("x", "N", "n")]
+    assert distinct_names(["a", "A_2", "A", "a"]) == ["a", "A_2", "A_3", "a_4"]
 
 
-def test_array_of_arrays_keeps_duplicates(spark):
-    df = spark.createDataFrame(
-        [
-            ("Ann", 20, [("math", ["A", "B", "A"]), ("art", ["C", "C", "B"])]),
-            ("Bo", 21, [("math", ["B", "B", "B"]), ("art", ["A", "A", "A"])]),
-        ],
-        "name string, age int, subjects array<struct<name:string, grades:array<string>>>",
-    )
-    out = nested.flatten(df, with_index=True)
-    assert out.count() == 12
-    assert "subjects[].grades_index" in out.columns and "subjects_index" in out.columns
-    idx = sorted({r["subjects[].grades_index"] for r in out.collect()})
-    assert idx == [0, 1, 2]
+def test_arrays_multiply_and_keep_empty_rows(spark):
+    rows = [("p", ["u", "v"], [[7], [8, 9]]), ("q", [], None), ("r", None, [None])]
+    df = spark.createDataFrame(rows, "id string, xs array<string>, yy array<array<int>>")
+    out = flatten(df, with_index=True)
+    assert out.columns == ["id", "xs_index", "xs[]", "yy_index", "yy[]_index", "yy[][]"]
+    expected = [("p", i, x, j, k, y) for i, x in enumerate("uv") for j, k, y in ((0, 0, 7), (1, 0, 8), (1, 1, 9))]
+    assert values(out) == sorted([*expected, ("q", None, None, None, None, None), ("r", None, None, 0, None, None)], key=repr)
 
 
-def test_null_and_empty_arrays_keep_rows(spark):
-    df = spark.createDataFrame([(1, None), (2, []), (3, ["a"])], "id int, xs array<string>")
-    out = nested.explode_array(df, "xs", with_index=True)
-    assert sorted(tuple(r) for r in out.collect()) == [(1, None, None), (2, None, None), (3, 0, "a")]
+def test_keys_of_maps_inside_arrays(spark):
+    df = spark.createDataFrame([(1, [({"red": 1},), ({"blue": 2},), None]), (2, None)], "id int, a array<struct<m:map<string,int>>>")
+    out = flatten(df)
+    assert out.columns == ["id", "a[].m->blue", "a[].m->red"]
+    assert values(out) == [(1, 2, None), (1, None, 1), (1, None, None), (2, None, None)]
 
 
-def test_sibling_arrays_multiply(spark):
-    df = spark.createDataFrame([(1, ["a", "b"], [1, 2, 3])], "id int, xs array<string>, ys array<int>")
-    assert nested.flatten(df).count() == 6
+def test_many_map_keys(spark):
+    from sluice.operators.nested import _Walk
 
-
-def test_non_array_is_refused(spark):
-    df = spark.createDataFrame([(1, "a")], "id int, s string")
-    with pytest.raises(ValueError):
-        nested.explode_array(df, "s")
+    df = spark.range(12_000).select(F.create_map(F.concat(F.lit("k"), F.col("id")), F.lit(1)).alias("m"))
+    assert len(_Walk(df, False, {}).keys_in(F.array("m"))) == 12_000
 
 
-def test_name_collision_is_refused(spark):
-    df = spark.createDataFrame([(1, (2,), 3)], "id int, a struct<b:int>, `a.b` int")
+def test_sorted_columns_and_unknown_column(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "d int, C int, d_e int")
+    assert flatten(df, sort_columns=True).columns == ["C", "d_e", "d"]
     with pytest.raises(ValueError):
-        nested.flatten_struct(df, "a")
+        flatten(df, only="nothing")
 
 
-def test_sorted_columns_code_point_order(spark):
-    df = spark.createDataFrame([(1, 2, 3, 4)], "b int, A int, a_b int, a int")
-    out = nested.flatten(df, sort_columns=True)
-    # Quoted names compare '`' after '_', so "a_b" sorts before "a".
-    assert out.columns == ["A", "a_b", "a", "b"]
+def test_row_counts_are_predicted(spark):
+    rows = [(["h", None], [("o", ["a", "b"]), ("o", None), None]), (None, []), ([], None), (["w"], [("o", [])])]
+    df = spark.createDataFrame(rows, "phones array<string>, orders array<struct<order_ref:string, skus:array<string>>>")
+    assert df.agg(F.sum(flat_row_count(F.col("phones"), F.col("orders")))).first()[0] == flatten(df).count()
 
 
-def test_flatten_is_idempotent_and_flat(spark):
-    out = nested.flatten(nested_rows(spark))
-    assert not nested.complex_fields(out)
-    again = nested.flatten(out)
-    assert again.columns == out.columns and again.count() == out.count()
-
-
-def test_flat_row_count_matches_flatten(spark):
-    df = spark.createDataFrame(
-        [
-            (1, [("h", "1"), None], [("o1", ["a", "b"]), ("o2", None), None]),
-            (2, None, []),
-            (3, [], None),
-            (4, [("h", "1")], [("o1", [])]),
-        ],
-        "id int, phone_numbers array<struct<type:string, number:string>>,"
-        " orders array<struct<order_ref:string, skus:array<string>>>",
-    )
-    from pyspark.sql import functions as F
-
-    predicted = df.select(nested.flat_row_count(F.col("phone_numbers"), F.col("orders")).alias("n"))
-    assert predicted.agg(F.sum("n")).first()[0] == nested.flatten(df).count()
-    assert T.LongType() == predicted.schema["n"].dataType
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_profiles_are_written_and_read_back(spark, data_dir, tmp_path, folder):
+    source = spark.read.parquet(f"{data_dir}/{folder}/customer_profiles.parquet").select("profile_id", "attributes").collect()
+    for name in ("flatten_map", "flatten_all", "flatten_sorted_columns"):
+        getattr(profiles, name)(spark, f"{data_dir}/{folder}").write.parquet(str(tmp_path / name))
+        back = spark.read.parquet(str(tmp_path / name))
+        upper, lower = "`attributes->Tier`", "`attributes->tier_2`"
+        got = {r[0]: (r[1], r[2]) for r in back.select("profile_id", upper, lower).collect()}
+        assert got == {r[0]: ((r[1] or {}).get("Tier"), (r[1] or {}).get("tier")) for r in source}
