@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.tokens import Encoder
+from sluice.llm.tokens import shared_encoder
 from sluice.llm.words import scan_groups
 
 ENCODED = "key bigint, source string, part int, before bigint, n_tokens bigint, ids array<int>"
@@ -36,7 +36,7 @@ def encode_documents(
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = shared_encoder(shared.value)
         part = TaskContext.get().partitionId()
         seen: dict[str, int] = {}
         for batch in batches:

@@ -6,18 +6,22 @@ The driver reads a tokenizer file once and sends its text (a few MB) to the task
 
 from __future__ import annotations
 
+import functools
 import os
-import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 END_OF_DOCUMENT = 2
-# White space that words may be joined by in the tokenizer: runs, and other than space and newline.
-_RUNS = re.compile(r"\s\s|[^\S \n]")
+# White space that the tokenizer may join: runs, and other than space and newline.
+_RUNS = (
+    r"[\p{Z}\x09-\x0d\x1c-\x1f\x{85}]{2}"
+    r"|[\x09\x0b-\x0d\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+)
 _MARKS = ".,;:!?%*#$&"
-# Words kept with their ids, per task; as many older ones stay until the next change.
-CACHED_WORDS = 400_000
+# Words kept with their ids, per process; as many older ones stay until the next change.
+CACHED_WORDS = 250_000
 
 
 def tokenizer_folder(folder: str | None = None) -> str:
@@ -93,15 +97,16 @@ class Encoder:
         last = end.to_bytes(4, "little")
         out = []
         known = self._words
-        for text in texts.to_pylist():
+        joined = pc.match_substring_regex(texts, _RUNS).to_pylist()
+        for text, whole in zip(texts.to_pylist(), joined, strict=True):
             if not text:
                 out.append(last)
-            elif _RUNS.search(text):
+            elif whole:
                 out.append(self._ids(text) + last)
             else:
                 first, *rest = text.replace("\n", " \n").split(" ")
                 try:
-                    ids = [known[word] for word in rest]
+                    ids = list(map(known.__getitem__, rest))
                 except KeyError:
                     if len(known) > CACHED_WORDS:
                         self._older, self._words = known, {}
@@ -110,3 +115,9 @@ class Encoder:
                     ids = [known[word] for word in rest]
                 out.append((self._ids(first) if first else b"") + b"".join(ids) + last)
         return out
+
+
+@functools.lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> Encoder:
+    """One encoder a process: Python workers serve many tasks, and the words stay known."""
+    return Encoder(definition)
