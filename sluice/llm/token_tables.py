@@ -25,13 +25,13 @@ ENCODED = "key bigint, source string, part int, before bigint, n_tokens bigint,
 
 
 def encode_documents(
-    documents: DataFrame, definition: str, end: int, *, key: str, text: str, source: str | None = None, as_bytes: bool = False
+    documents: DataFrame, definition: str, end: int, *, key: str, text: str, source: str | None = None, id_bytes: int | None = None
 ) -> DataFrame:
     """Encode every whole text and append the id ``end``; a null text has only that id.
 
     ``part`` is the task's number and ``before`` counts the ids that the task wrote earlier for
     the same ``source``, so positions follow from one total for each part and source. With
-    ``as_bytes``, ids are little-endian unsigned 32-bit bytes instead of a list.
+    ``id_bytes``, ids are little-endian unsigned integers of that size as bytes, not a list.
     """
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
@@ -48,7 +48,7 @@ def encode_documents(
                 for i, (name, n) in enumerate(zip(sources.slice(first, last - first).to_pylist(), sizes.tolist(), strict=True)):
                     before[i] = seen.get(name, 0)
                     seen[name] = before[i] + n
-                lists = pa.array(ids, pa.binary()) if as_bytes else pa.ListArray.from_arrays(
+                lists = pa.array([np.frombuffer(x, "<u4").astype(f"<u{id_bytes}").tobytes() for x in ids], pa.binary()) if id_bytes else pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
                 yield pa.RecordBatch.from_arrays(
                     [keys.slice(first, last - first), sources.slice(first, last - first), pa.array(np.full(len(ids), part), pa.int32()),
@@ -57,7 +57,7 @@ def encode_documents(
 
     name = F.coalesce(F.col(source), F.lit("")) if source else F.lit("")
     rows = documents.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"), name.alias("source"))
-    return rows.mapInArrow(encoded, ENCODED.replace("array<int>", "binary") if as_bytes else ENCODED)
+    return rows.mapInArrow(encoded, ENCODED.replace("array<int>", "binary") if id_bytes else ENCODED)
 
 
 def write_encoded(encoded: DataFrame, location: str, *, encoding: str = "dictionary", row_group_mb: int = 32, page_kb: int = 128) -> None:
