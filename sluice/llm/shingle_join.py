@@ -39,6 +39,8 @@ from sluice.sources.tables import stage
 
 # Members of a block: a task compares two blocks at a time.
 BLOCK = 1024
+# One more part is left out for so many parts that can differ.
+SPARE = 8
 # A list of ids is sent to every task only up to this size (16 MB); beyond it, rows are shuffled.
 BROADCAST_IDS = 1_000_000
 
@@ -63,13 +65,18 @@ class Similarity:
             bounds.append(bounds[-1] * 100 // self.percent + 1)
         return np.array(bounds)
 
-    def parts(self, size_class: np.ndarray) -> np.ndarray:
-        """Parts for sets of which the smaller is in this class: three more than can differ."""
+    def parts(self, size_class: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For pairs of sets of which the smaller is in this class: parts, and how many to leave out.
+
+        Linked sets agree on more than twice as many parts as each of them leaves out.
+        """
         bounds = self._bounds(1)
         while len(bounds) < size_class.max(initial=0) + 2:
             bounds = self._bounds(int(bounds[-1]))
         top = bounds[size_class + 1] - 1
-        return (100 - self.percent) * (top + top * 100 // self.percent) // (100 + self.percent) + 3
+        differ = (100 - self.percent) * (top + top * 100 // self.percent) // (100 + self.percent)
+        left_out = 1 + differ // SPARE
+        return differ + 2 * left_out + 1, left_out
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -102,8 +109,8 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, int, np.nda
 def _part_keys(row: np.ndarray, shingles: np.ndarray, n: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
     """Row and key of each part of each set, for its own size class and the one below.
 
-    The part with the fewest elements is left out. Two linked sets agree on three parts at
-    least and each leaves out one, so they still meet; it keeps sets from meeting in empty parts.
+    The parts with the fewest elements are left out: those in which unlike sets would meet, as
+    they are empty or hold one common phrase. Linked sets agree on enough parts to meet all the same.
     """
     rows, keys = [], []
     own = similarity.size_class(np.maximum(n, 1))
@@ -111,7 +118,7 @@ def _part_keys(row: np.ndarray, shingles: np.ndarray, n: np.ndarray, similarity:
     for below in (0, 1):
         level = own - below
         usable = (level >= 0) & (n > 0)
-        parts = np.where(usable, similarity.parts(np.maximum(level, 0)), 0)
+        parts, left_out = (np.where(usable, x, 0) for x in similarity.parts(np.maximum(level, 0)))
         base = np.cumsum(parts) - parts
         held = usable[row]
         slot = base[row[held]] + ((spread[held] * parts[row[held]].astype(U64)) >> U64(32)).astype(np.int64)
@@ -123,9 +130,9 @@ def _part_keys(row: np.ndarray, shingles: np.ndarray, n: np.ndarray, similarity:
         digest = sums[ends] - sums[ends - size]
         owner = np.repeat(np.arange(len(n)), parts)
         number = np.arange(total) - base[owner]
-        least = np.lexsort([number, size, owner])[base[usable]]
+        # Sorting keeps each set's parts together, so its smallest ones take its first places.
         kept = np.ones(total, bool)
-        kept[least] = False
+        kept[np.lexsort([number, size, owner])[number < left_out[owner]]] = False
         key = mix(mix(digest) + (number.astype(U64) << U64(16)) + level[owner].astype(U64))
         rows.append(owner[kept])
         keys.append(key[kept])
