@@ -36,7 +36,7 @@ def ship_xsd(spark: SparkSession, xsd_text: str) -> str:
     cache_key = (spark.sparkContext.applicationId, digest)
     if cache_key in _shipped:
         return _shipped[cache_key]
-    folder = f"{checkpoint_root(spark)}/sluice/xsd/{digest}"
+    folder = f"{checkpoint_root(spark)}/sluice/xsd/{spark.sparkContext.applicationId}/{digest}"
     spark.createDataFrame([(xsd_text,)], "value string").coalesce(1).write.mode("overwrite").text(folder)
     path = spark.read.text(folder).select(F.col("_metadata.file_path")).first()[0]
     spark.sparkContext.addFile(path)
@@ -129,16 +129,18 @@ def parse_record(record: Column, schema: T.StructType = schemas.RAW, xsd_name: s
     return F.from_xml(record, full, options)
 
 
-def validate_records(records: DataFrame, xsd_name: str, record: str = "record") -> DataFrame:
-    """Records with the raw columns parsed and validated; ``valid`` tells which passed.
+def validate_records(
+    records: DataFrame, xsd_name: str, record: str = "record", schema: T.StructType = schemas.RAW
+) -> DataFrame:
+    """Records with the fields of ``schema`` parsed and validated; ``valid`` tells which passed.
 
-    Invalid records have NULL raw columns and ``_corrupt_record`` holding their text.
+    Invalid records have NULL fields and ``_corrupt_record`` holding their text.
     """
     others = [col(c) for c in records.columns]
-    parsed = records.select(*others, parse_record(col(record), schemas.RAW, xsd_name).alias("__r"))
+    parsed = records.select(*others, parse_record(col(record), schema, xsd_name).alias("__r"))
     return parsed.select(
         *others,
-        *[F.col("__r").getField(c).alias(c) for c in schemas.RAW_COLUMNS],
+        *[F.col("__r").getField(c).alias(c) for c in schema.fieldNames()],
         F.when(F.col("__r").getField(CORRUPT).isNotNull(), col(record)).alias(CORRUPT),
         (col(record).isNotNull() & F.col("__r").getField(CORRUPT).isNull()).alias("valid"),
     )
@@ -165,12 +167,12 @@ def read_xml(
     """Read XML files under ``path``: one row per ``row_tag`` record with its file ``path``
     and ``position``.
 
-    With ``xsd`` (the XSD text) records are validated and parsed into the raw record layout,
-    with ``valid`` and ``_corrupt_record``; without it well-formed records are read with
-    ``schema`` (every leaf as text by default).
+    With ``xsd`` (the XSD text) records are validated and parsed into ``schema`` (the raw customer
+    layout by default), with ``valid`` and ``_corrupt_record``; without it well-formed records
+    are read with ``schema`` (every leaf as text by default).
     """
     files = read_files(spark, path)
     records = split_records(files, row_tag=row_tag, spread=record_partitions(spark, files))
     if xsd is not None:
-        return validate_records(records, ship_xsd(spark, xsd))
+        return validate_records(records, ship_xsd(spark, xsd), schema=schema or schemas.RAW)
     return scan_records(records, schema=schema or schemas.XML_SCAN)

@@ -57,7 +57,7 @@ HOURLY = schemas._struct(
     ("window_end", T.TimestampType()),
     ("messages", schemas.L),
     ("invalid", schemas.L),
-    ("day", T.DateType()),
+    ("batch_id", schemas.L),
 )
 
 
@@ -70,7 +70,7 @@ def latest_spec(location: str) -> TableSpec:
 
 
 def hourly_spec(location: str) -> TableSpec:
-    return TableSpec("hourly_message_counts", HOURLY, location, ("day",))
+    return TableSpec("hourly_message_counts", HOURLY, location, ("batch_id",))
 
 
 def _spread(spark: SparkSession, batch: DataFrame) -> DataFrame:
@@ -235,47 +235,37 @@ def hourly_counts(
     xsd_name: str,
     table: TableSpec,
     checkpoint: str,
-    work: str,
-    *,
-    watermark: str = "72 hours",
 ) -> StreamingQuery:
-    """Messages and invalid payloads per event-time hour, kept in state bounded by a
-    watermark and upserted into a table partitioned by day as windows change."""
-    decoded = msg.decode(stream, xsd_name, keep=("timestamp", "value"))
-    counts = (
-        decoded.withWatermark("timestamp", watermark)
-        .groupBy(F.window("timestamp", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("format") == "invalid").alias("invalid"))
-        .select(
+    """Count messages and invalid payloads per event-time hour, however late they arrive.
+
+    Every batch writes its own counts as one partition, which a replay of the batch overwrites;
+    :func:`hourly_totals` adds them up. No state is kept, so no message is too late to count.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        decoded = msg.decode(_spread(spark, batch), xsd_name, keep=("timestamp", "value"))
+        counts = decoded.groupBy(F.window("timestamp", "1 hour")).agg(
+            F.count(F.lit(1)).alias("messages"), F.count_if(F.col("format") == "invalid").alias("invalid")
+        )
+        rows = counts.select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
             "messages",
             "invalid",
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
-    )
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        from sluice.functions.time import utc_date
-
-        rows = batch.withColumn("day", utc_date(F.col("window_start"))).persist()
-        try:
-            days = [r[0] for r in rows.select("day").distinct().collect()]
-            if not days:
-                return
-
-            def build(cur: DataFrame) -> DataFrame:
-                return cur.join(rows.select("window_start"), "window_start", "left_anti").unionByName(
-                    conform(rows, table)
-                )
-
-            rewrite_partitions(spark, table, days, build, f"{work}/staging/{batch_id}")
-        finally:
-            rows.unpersist()
+        overwrite_partitions(rows, table)
 
     return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
+
+
+def hourly_totals(spark: SparkSession, table: TableSpec) -> DataFrame:
+    """Messages and invalid payloads of each hour over all batches."""
+    return read(spark, table).groupBy("window_start", "window_end").agg(
+        F.sum("messages").alias("messages"), F.sum("invalid").alias("invalid")
+    )
