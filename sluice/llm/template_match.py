@@ -3,13 +3,15 @@
 Texts are reduced to templates: numbers, units after a number, and names (capitalised words
 inside a sentence) become typed placeholders, everything else a lower-case word. Windows of
 ``WINDOW`` template words of every benchmark item are hash-joined with every fourth window of the
-documents, which meets every common run of ``WINDOW + 3`` words or more. The documents and items
-that meet are then aligned word by word. A match is a common run of at least ``min_run`` template
-words whose slots are consistent: a value of the question always has the same value in the
-document, as when somebody has renamed and renumbered the question.
-
-Everything runs in Spark's own expressions. Defined results: null or short texts (under
-``WINDOW`` template words) match nothing; repeated rows of either table change nothing.
+documents, which meets every common run of ``WINDOW + 3`` words or more. Items that may match with
+a shorter run are looked up at every position, with windows as long as that run if it is under
+``WINDOW`` words. Documents and items that meet are then aligned word by word. A match is a common
+run of at least ``min_run`` template words whose slots are consistent: a value of the question
+always has the same value in the document, as when somebody has renamed and renumbered the question.
+
+Everything runs in Spark's own expressions. Defined results: texts that are null or have no word
+match nothing; items of up to ``LEAST_WORDS`` words match only with their own names and numbers;
+repeated rows of either table change nothing.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ WINDOW = 8
 STRIDE = 4
 # Words other than placeholders that a window needs, so that lists of names don't match.
 LEAST_WORDS = 5
+# Forms of a text that are compared: its template, and its words as they are.
+TEMPLATE, EXACT = "template", "exact"
 # Windows or documents sent to every task, at most (16 MB); beyond it, both sides are shuffled.
 BROADCAST_ROWS = 1_000_000
 
@@ -42,34 +46,40 @@ def _marked(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(plain, _UNIT, " __$1"), _NAME, "_")
 
 
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, _SEPARATORS), "")
+
+
 def _template(text: Column) -> Column:
-    """Template words: 0 stands for a number, 1 for a name, 2 for a unit."""
+    """The text as a template: 0 stands for a number, 1 for a name, 2 for a unit."""
     numbers = F.regexp_replace(_marked(text), _WHOLE_NUMBER, "0")
     full = F.regexp_replace(F.regexp_replace(numbers, r"__\p{L}+", "2"), r"_[\p{L}\p{N}]+", "1")
     # Most texts have no digit or underscore, and then only names to replace.
     names = F.regexp_replace(text, _NAME + r"\p{Lu}[\p{L}\p{N}]+", "1")
-    return F.split(F.lower(F.when(text.rlike(r"[\p{N}_]"), full).otherwise(names)), _SEPARATORS)
+    return F.when(text.rlike(r"[\p{N}_]"), full).otherwise(names)
 
 
-def _windows(words: str, step: int) -> Column:
-    """Hashes of every ``step``-th window of a column of words.
+def _compared(text: Column) -> dict[str, Column]:
+    """For each form, the words that are compared."""
+    return {TEMPLATE: _split(F.lower(_template(text))), EXACT: _split(F.lower(_marked(text)))}
 
-    It takes a column's name: an expression would be worked out again for every window.
-    """
-    last = F.size(words) - WINDOW
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step))).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i + 1, F.lit(WINDOW))))
 
+def _forms(text: Column) -> Column:
+    """Rows of ``form``, ``words`` (with marks) and ``compared``, which have equal lengths."""
+    words = {TEMPLATE: _marked(text), EXACT: F.lower(_marked(text))}
+    return F.inline(F.array(*(
+        F.struct(F.lit(form).alias("form"), _split(words[form]).alias("words"), compared.alias("compared"))
+        for form, compared in _compared(text).items())))
 
-def _longest_run(positions: Column) -> Column:
-    """The length of the longest run of consecutive numbers in an ascending array."""
-    start = F.struct(F.lit(0).alias("best"), F.lit(0).alias("run"), F.lit(-2).alias("at"))
 
-    def step(state: Column, at: Column) -> Column:
-        run = F.when(at == state["at"] + 1, state["run"] + 1).otherwise(F.lit(1))
-        return F.struct(F.greatest(state["best"], run).alias("best"), run.alias("run"), at.cast("int").alias("at"))
+def _windows(words: str, form: Column, width: Column, step: Column) -> Column:
+    """Position and hash of every ``step``-th window of a column of words.
 
-    return F.aggregate(positions, start, step, lambda state: state["best"])
+    It takes a column's name: an expression would be worked out again for every window.
+    """
+    last = F.size(words) - width
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last, step)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, width), form).alias("window")))
 
 
 def _small(rows: DataFrame) -> DataFrame:
@@ -93,47 +103,53 @@ def benchmark_matches(
     than ``min_run`` template words need a run as long as they are.
     """
     source = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text IS NOT NULL")
+    needed = F.least(F.lit(min_run), F.size("asked_compared"))
     items = (
         benchmark.select(F.col(item).alias("item"), F.col(question).alias("text")).where("text IS NOT NULL").distinct()
-        .select("item", F.split(_marked(F.col("text")), _SEPARATORS).alias("item_words"), _template(F.col("text")).alias("item_template"))
+        .select("item", F.xxhash64("text").alias("version"), _forms(F.col("text")))
+        .withColumnsRenamed({"words": "asked_words", "compared": "asked_compared"})
+        .withColumn("needed", needed)
+        .where((F.col("needed") > 0) & ((F.col("form") == EXACT) == (F.col("needed") <= LEAST_WORDS)))
+        .withColumn("width", F.least("needed", F.lit(WINDOW)))
+        .withColumn("step", F.when(F.col("needed") >= WINDOW + STRIDE - 1, STRIDE).otherwise(1))
         .checkpoint()
-        .withColumn("item_windows", _windows("item_template", 1))
-        .checkpoint()
-    )
-    literal = lambda words: F.size(F.filter(words, lambda w: ~w.isin("0", "1", "2", "")))
-    at = F.posexplode("item_windows").alias("position", "window")
-    wanted = (
-        items.select("item", "item_words", "item_template", at)
-        .where(literal(F.slice("item_template", F.col("position") + 1, WINDOW)) >= LEAST_WORDS)
-        .select("item", "item_words", "window").distinct()
     )
-    templates = source.select("key", _template(F.col("text")).alias("template"))
-    candidates = templates.select("key", F.explode(_windows("template", STRIDE)).alias("window"))
-    # The search is stored: everything after it works on the few documents that meet.
-    met = candidates.join(_small(wanted), "window").select("key", "item", "item_words").distinct().checkpoint()
-    found = source.join(_small(met.select("key").distinct()), "key", "left_semi")
-    found = found.select("key", F.split(_marked(F.col("text")), _SEPARATORS).alias("words"), _template(F.col("text")).alias("template"))
-    found = found.select("key", "words", _windows("template", 1).alias("windows"))
-
-    # Word i of the document meets word q of the question where their windows are equal; a
-    # common run keeps the distance i - q.
-    pairs = found.join(met, "key").join(items, ["item", "item_words"])
-    hits = F.filter(
-        F.transform("windows", lambda w, i: F.struct(i.alias("i"), (F.array_position("item_windows", w) - 1).cast("int").alias("q"))),
-        lambda hit: hit["q"] >= 0,
+    wanted = items.select(
+        "item", "version", "form", "asked_compared", "width",
+        F.inline(_windows("asked_compared", F.col("form"), F.col("width"), F.lit(1))).alias("asked_at", "window"))
+    literal = F.size(F.filter(F.slice("asked_compared", F.col("asked_at") + 1, F.col("width")), lambda w: ~w.isin("0", "1", "2")))
+    wanted = wanted.where((F.col("width") < WINDOW) | (literal >= LEAST_WORDS)).select("item", "version", "form", "asked_at", "window")
+
+    # Documents get only the kinds of windows that some item needs.
+    kinds = sorted(items.select("form", "width", "step").distinct().collect())
+    templates = source.select("key", *(words.alias(form) for form, words in _compared(F.col("text")).items()))
+    none = F.array().cast("array<struct<at:int,window:bigint>>")
+    windows = F.concat(none, *(_windows(form, F.lit(form), F.lit(width), F.lit(step)) for form, width, step in kinds))
+    candidates = templates.select("key", F.inline(windows))
+    # The search is stored: everything after it works on the few documents that meet. A common run
+    # keeps the distance between its places in the document and in the question.
+    met = (
+        candidates.join(_small(wanted), "window")
+        .select("key", "item", "version", "form", (F.col("at") - F.col("asked_at")).alias("distance")).distinct().checkpoint()
     )
-    lined = pairs.withColumn("hits", hits).withColumn(
-        "distance", F.explode(F.array_distinct(F.transform("hits", lambda hit: hit["i"] - hit["q"]))))
-    run = lined.withColumn("at", F.transform(F.filter("hits", lambda hit: hit["i"] - hit["q"] == F.col("distance")), lambda hit: hit["q"]))
-    run = run.withColumn("matched_words", _longest_run(F.col("at")) + WINDOW - 1)
-    run = run.where(F.col("matched_words") >= F.least(F.lit(min_run), F.size("item_template")))
-    covered = F.array_distinct(F.flatten(F.transform("at", lambda q: F.sequence(q, q + WINDOW - 1))))
-    slot = lambda q: F.struct(
-        F.get("item_words", q).alias("asked"), F.get("words", (q + F.col("distance")).cast("int")).alias("given"))
-    slots = F.filter(F.transform(covered, slot), lambda s: s["asked"].rlike(r"^[_\p{N}]"))
-    run = run.withColumn("slots_", F.array_distinct(slots))
-    consistent = F.size("slots_") == F.size(F.array_distinct(F.transform("slots_", lambda s: s["asked"])))
-    best = F.max(F.struct("matched_words", F.size("item_template").alias("item_words"), F.size("slots_").alias("slots"),
+    found = source.join(_small(met.select("key").distinct()), "key", "left_semi").select("key", _forms(F.col("text")))
+
+    pairs = found.join(met.join(items, ["item", "version", "form"]), ["key", "form"])
+    place = lambda q: (q + F.col("distance")).cast("int")
+    equal = F.filter(
+        F.sequence(F.lit(0), F.size("asked_compared") - 1),
+        lambda q: F.get("asked_compared", q) == F.get("compared", place(q)))
+    # Consecutive places have the same difference to their rank.
+    hits = F.transform(equal, lambda q, rank: F.struct(
+        (q - rank).alias("run"), F.get("asked_words", q).alias("asked"), F.get("words", place(q)).alias("given")))
+    lined = pairs.select("key", "item", "needed", F.size("asked_compared").alias("item_words"), hits.alias("hits"))
+    run = lined.withColumn("run", F.explode(F.array_distinct("hits.run")))
+    run = run.withColumn("hits", F.filter("hits", lambda hit: hit["run"] == F.col("run")))
+    run = run.withColumn("matched_words", F.size("hits")).where("matched_words >= needed")
+    slots = F.filter("hits", lambda hit: hit["asked"].rlike(r"^[_\p{N}]"))
+    run = run.withColumn("slots_", F.array_distinct(F.transform(slots, lambda s: F.struct(s["asked"], s["given"]))))
+    consistent = F.size("slots_") == F.size(F.array_distinct("slots_.asked"))
+    best = F.max(F.struct("matched_words", "item_words", F.size("slots_").alias("slots"),
                           F.size(F.filter("slots_", lambda s: s["asked"] != s["given"])).alias("changed_slots")))
     return run.where(consistent).groupBy("key", "item").agg(best.alias("b")).select(
         F.col("key").alias(key), F.col("item").alias(item), "b.*")
