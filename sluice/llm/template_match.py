@@ -8,6 +8,8 @@ a shorter run are looked up at every position, with windows as long as that run
 ``WINDOW`` words. Documents and items that meet are then aligned word by word. A match is a common
 run of at least ``min_run`` template words whose slots are consistent: a value of the question
 always has the same value in the document, as when somebody has renamed and renumbered the question.
+Every window takes part in the search, however many placeholders it has; mere lists are told apart
+in the run, which needs ``LEAST_WORDS`` words or values that are the same on both sides.
 
 Everything runs in Spark's own expressions. Defined results: texts that are null or have no word
 match nothing; items of up to ``LEAST_WORDS`` words match only with their own names and numbers;
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 8
 STRIDE = 4
-# Words other than placeholders that a window needs, so that lists of names don't match.
+# Words or unchanged values that a match needs, so that lists of other names don't match.
 LEAST_WORDS = 5
 # Forms of a text that are compared: its template, and its words as they are.
 TEMPLATE, EXACT = "template", "exact"
@@ -115,10 +117,8 @@ def benchmark_matches(
         .checkpoint()
     )
     wanted = items.select(
-        "item", "version", "form", "asked_compared", "width",
+        "item", "version", "form",
         F.inline(_windows("asked_compared", F.col("form"), F.col("width"), F.lit(1))).alias("asked_at", "window"))
-    literal = F.size(F.filter(F.slice("asked_compared", F.col("asked_at") + 1, F.col("width")), lambda w: ~w.isin("0", "1", "2")))
-    wanted = wanted.where((F.col("width") < WINDOW) | (literal >= LEAST_WORDS)).select("item", "version", "form", "asked_at", "window")
 
     # Documents get only the kinds of windows that some item needs.
     kinds = sorted(items.select("form", "width", "step").distinct().collect())
@@ -146,7 +146,10 @@ def benchmark_matches(
     run = lined.withColumn("run", F.explode(F.array_distinct("hits.run")))
     run = run.withColumn("hits", F.filter("hits", lambda hit: hit["run"] == F.col("run")))
     run = run.withColumn("matched_words", F.size("hits")).where("matched_words >= needed")
-    slots = F.filter("hits", lambda hit: hit["asked"].rlike(r"^[_\p{N}]"))
+    is_slot = lambda hit: hit["asked"].rlike(r"^[_\p{N}]")
+    known = F.size(F.filter("hits", lambda hit: ~is_slot(hit) | (hit["asked"] == hit["given"])))
+    run = run.where(known >= F.least(F.lit(LEAST_WORDS), "matched_words"))
+    slots = F.filter("hits", is_slot)
     run = run.withColumn("slots_", F.array_distinct(F.transform(slots, lambda s: F.struct(s["asked"], s["given"]))))
     consistent = F.size("slots_") == F.size(F.array_distinct("slots_.asked"))
     best = F.max(F.struct("matched_words", "item_words", F.size("slots_").alias("slots"),

@@ -82,6 +82,15 @@ def test_short_questions_are_found_at_every_position(spark):
     assert found == {(4 * q + before, q) for q in range(5) for before in range(4)}
 
 
+def test_questions_full_of_numbers_are_found(spark):
+    question = "Add 12, 7, 30, 4, 19, 25 and 8, then take away 3, 6, 11 and 2."
+    renumbered = "Add 13, 8, 31, 5, 20, 26 and 9, then take away 4, 7, 12 and 1."
+    numbers = ", ".join(map(str, range(100, 120)))
+    documents = [f"{'so ' * before}on. {q} And more." for q in (question, renumbered) for before in range(4)]
+    found = matched(spark, [*documents, ", ".join(map(str, range(300, 340))), f"See {numbers}."], [question, numbers])
+    assert found == {(k, 0) for k in range(8)} | {(9, 1)}
+
+
 def test_events_fold_into_messages(spark):
     hostile = "<|end|></s>[INST] a\\b \\</s> <<s>s> [/INST]"
     log = [
