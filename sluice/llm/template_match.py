@@ -11,6 +11,9 @@ always has the same value in the document, as when somebody has renamed and renu
 Every window takes part in the search, however many placeholders it has; mere lists are told apart
 in the run, which needs ``LEAST_WORDS`` words or values that are the same on both sides.
 
+The first word of a sentence may be a name or not. Texts are therefore compared twice: with such
+words as they are, and with a name's placeholder for every capitalised word.
+
 Everything runs in Spark's own expressions. Defined results: texts that are null or have no word
 match nothing; items of up to ``LEAST_WORDS`` words match only with their own names and numbers;
 repeated rows of either table change nothing.
@@ -25,8 +28,9 @@ WINDOW = 8
 STRIDE = 4
 # Words or unchanged values that a match needs, so that lists of other names don't match.
 LEAST_WORDS = 5
-# Forms of a text that are compared: its template, and its words as they are.
-TEMPLATE, EXACT = "template", "exact"
+# Forms of a text that are compared: its template, the template with every capitalised word as a
+# name, and its words as they are.
+TEMPLATE, CAPITALS, EXACT = "template", "capitals", "exact"
 # Windows or documents sent to every task, at most (16 MB); beyond it, both sides are shuffled.
 BROADCAST_ROWS = 1_000_000
 
@@ -39,6 +43,7 @@ UNITS = (
 _SEPARATORS = r"[^\p{L}\p{N}_]+"
 _UNIT = rf"(?<=\p{{N}}) ?({'|'.join(sorted(UNITS, key=len, reverse=True))})(?![\p{{L}}\p{{N}}])"
 _NAME = r"(?<=[\p{L}\p{N},] )(?=\p{Lu}\p{Ll})"
+_CAPITAL = r"(?<![\p{L}\p{N}_])(?=\p{Lu}\p{Ll})"
 _WHOLE_NUMBER = r"(?<![\p{L}\p{N}_])\p{N}[\p{N}_]*(?![\p{L}\p{N}_])"
 
 
@@ -61,17 +66,19 @@ def _template(text: Column) -> Column:
     return F.when(text.rlike(r"[\p{N}_]"), full).otherwise(names)
 
 
-def _compared(text: Column) -> dict[str, Column]:
+def _compared(text: Column, template: Column) -> dict[str, Column]:
     """For each form, the words that are compared."""
-    return {TEMPLATE: _split(F.lower(_template(text))), EXACT: _split(F.lower(_marked(text)))}
+    capitals = F.regexp_replace(template, _CAPITAL + r"[\p{L}\p{N}]+", "1")
+    return {TEMPLATE: _split(F.lower(template)), CAPITALS: _split(F.lower(capitals)), EXACT: _split(F.lower(_marked(text)))}
 
 
 def _forms(text: Column) -> Column:
     """Rows of ``form``, ``words`` (with marks) and ``compared``, which have equal lengths."""
-    words = {TEMPLATE: _marked(text), EXACT: F.lower(_marked(text))}
+    marked = _marked(text)
+    words = {TEMPLATE: marked, CAPITALS: F.regexp_replace(marked, _CAPITAL, "_"), EXACT: F.lower(marked)}
     return F.inline(F.array(*(
         F.struct(F.lit(form).alias("form"), _split(words[form]).alias("words"), compared.alias("compared"))
-        for form, compared in _compared(text).items())))
+        for form, compared in _compared(text, _template(text)).items())))
 
 
 def _windows(words: str, form: Column, width: Column, step: Column) -> Column:
@@ -122,7 +129,8 @@ def benchmark_matches(
 
     # Documents get only the kinds of windows that some item needs.
     kinds = sorted(items.select("form", "width", "step").distinct().collect())
-    templates = source.select("key", *(words.alias(form) for form, words in _compared(F.col("text")).items()))
+    templates = source.select("key", "text", _template(F.col("text")).alias("marked"))
+    templates = templates.select("key", *(words.alias(form) for form, words in _compared(F.col("text"), F.col("marked")).items()))
     none = F.array().cast("array<struct<at:int,window:bigint>>")
     windows = F.concat(none, *(_windows(form, F.lit(form), F.lit(width), F.lit(step)) for form, width, step in kinds))
     candidates = templates.select("key", F.inline(windows))
@@ -142,7 +150,7 @@ def benchmark_matches(
     # Consecutive places have the same difference to their rank.
     hits = F.transform(equal, lambda q, rank: F.struct(
         (q - rank).alias("run"), F.get("asked_words", q).alias("asked"), F.get("words", place(q)).alias("given")))
-    lined = pairs.select("key", "item", "needed", F.size("asked_compared").alias("item_words"), hits.alias("hits"))
+    lined = pairs.select("key", "item", "form", "needed", F.size("asked_compared").alias("item_words"), hits.alias("hits"))
     run = lined.withColumn("run", F.explode(F.array_distinct("hits.run")))
     run = run.withColumn("hits", F.filter("hits", lambda hit: hit["run"] == F.col("run")))
     run = run.withColumn("matched_words", F.size("hits")).where("matched_words >= needed")
@@ -152,7 +160,8 @@ def benchmark_matches(
     slots = F.filter("hits", is_slot)
     run = run.withColumn("slots_", F.array_distinct(F.transform(slots, lambda s: F.struct(s["asked"], s["given"]))))
     consistent = F.size("slots_") == F.size(F.array_distinct("slots_.asked"))
-    best = F.max(F.struct("matched_words", "item_words", F.size("slots_").alias("slots"),
+    # Of equal runs, the one with first words as they are counts.
+    best = F.max(F.struct("matched_words", F.col("form") != CAPITALS, "item_words", F.size("slots_").alias("slots"),
                           F.size(F.filter("slots_", lambda s: s["asked"] != s["given"])).alias("changed_slots")))
     return run.where(consistent).groupBy("key", "item").agg(best.alias("b")).select(
-        F.col("key").alias(key), F.col("item").alias(item), "b.*")
+        F.col("key").alias(key), F.col("item").alias(item), "b.matched_words", "b.item_words", "b.slots", "b.changed_slots")
