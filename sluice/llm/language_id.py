@@ -30,11 +30,15 @@ from sluice.llm.words import U64, find_words, mix, scan_groups, span_hashes
 
 UNDETERMINED = "und"
 WORD_START = 0x20
-# Longer words are cut, so that products of probabilities stay within a double.
+# Longer words are cut, which bounds the work for each.
 LONGEST_WORD = 40
+# Words of a smaller chance are summed in logarithms: their products may be too small for a double.
+LEAST_CHANCE = 1e-280
 _STEP = U64(0x100000001B3)
 
-# Bytes that are no part of a letter: ASCII without a-z. Bytes of longer characters all count.
+# Longer characters that are no part of a word, such as dashes and emoji; they become spaces.
+_SYMBOLS = r"[^\x00-\x7F\pL\pM]+"
+# Bytes that are no part of a letter: ASCII without a-z.
 _BREAKS = np.zeros(256, bool)
 _BREAKS[:128] = True
 _BREAKS[97:123] = False
@@ -99,7 +103,7 @@ def vocabulary_pieces(model_file: str) -> list[bytes]:
 
 def letter_words(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Groups of rows: first and last row, bytes, and row, start and end of each word."""
-    for first, last, data, offsets in scan_groups(pc.utf8_lower(texts)):
+    for first, last, data, offsets in scan_groups(pc.replace_substring_regex(pc.utf8_lower(texts), _SYMBOLS, " ")):
         words = find_words(data, offsets, _BREAKS)
         size = words.end - words.start
         if len(size) and size.max() > LONGEST_WORD:
@@ -138,6 +142,20 @@ def _forward(lattice: dict, size: int, n: int, chances: np.ndarray) -> np.ndarra
     return alpha
 
 
+def _logs(chances: np.ndarray) -> np.ndarray:
+    with np.errstate(divide="ignore"):
+        return np.log(chances)
+
+
+def _log_forward(lattice: dict, size: int, n: int, logs: np.ndarray) -> np.ndarray:
+    """The logarithm of ``_forward``, for chances of any size."""
+    alpha = np.full((size + 2, n, logs.shape[1]), -np.inf)
+    alpha[0] = 0.0
+    for (begin, length), ids in sorted(lattice.items()):
+        alpha[begin + length] = np.logaddexp(alpha[begin + length], alpha[begin] + logs[ids])
+    return alpha
+
+
 def word_scores(data: np.ndarray, start: np.ndarray, end: np.ndarray, table: PieceTable, chances: np.ndarray) -> np.ndarray:
     """Log-probability of each word in each language."""
     out = np.empty((len(start), chances.shape[1]))
@@ -145,7 +163,12 @@ def word_scores(data: np.ndarray, start: np.ndarray, end: np.ndarray, table: Pie
     for size in np.unique(sizes):
         at = np.flatnonzero(sizes == size)
         lattice = _lattice(data, start[at], int(size), table)
-        out[at] = np.log(_forward(lattice, int(size), len(at), chances)[-1])
+        total = _forward(lattice, int(size), len(at), chances)[-1]
+        out[at] = _logs(total)
+        low = np.flatnonzero((total < LEAST_CHANCE).any(axis=1))
+        if len(low):
+            lattice = {place: ids[low] for place, ids in lattice.items()}
+            out[at[low]] = _log_forward(lattice, int(size), len(low), _logs(chances))[-1]
     return out
 
 
@@ -154,17 +177,17 @@ def _expected_counts(words: list[bytes], counts: np.ndarray, table: PieceTable,
     data = np.frombuffer(b"".join(words), np.uint8)
     sizes = np.array([len(w) for w in words])
     start = np.cumsum(sizes) - sizes
-    total = np.zeros_like(chances)
+    total, logs = np.zeros_like(chances), _logs(chances)
     for size in np.unique(sizes):
         at = np.flatnonzero(sizes == size)
         lattice = _lattice(data, start[at], int(size), table)
-        alpha = _forward(lattice, int(size), len(at), chances)
-        beta = np.zeros_like(alpha)
-        beta[-1] = counts[at] / alpha[-1]
+        alpha = _log_forward(lattice, int(size), len(at), logs)
+        beta = np.full_like(alpha, -np.inf)
+        beta[-1] = np.log(counts[at]) - alpha[-1]
         for (begin, length), ids in sorted(lattice.items(), reverse=True):
-            beta[begin] += beta[begin + length] * chances[ids]
+            beta[begin] = np.logaddexp(beta[begin], beta[begin + length] + logs[ids])
         for (begin, length), ids in lattice.items():
-            uses = alpha[begin] * chances[ids] * beta[begin + length]
+            uses = np.exp(alpha[begin] + logs[ids] + beta[begin + length])
             for k in range(chances.shape[1]):
                 total[:, k] += np.bincount(ids, uses[:, k], minlength=len(total))
     return total

@@ -4,13 +4,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sluice.llm import jobs
 from sluice.llm.decision_list import learn_decision_list
-from sluice.llm.language_id import fit_language_model
+from sluice.llm.language_id import PieceTable, fit_language_model, predict_texts
 from sluice.llm.rule_ensemble import fit_rule_ensemble
 from sluice.llm.statistics import count_texts
 from sluice.llm.tokens import piece_file
@@ -77,7 +78,17 @@ def test_language_of_odd_texts(spark):
     rows = [(i, t, lang) for i in range(30) for t, lang in (("the cat and the dog", "en"), ("der hund und die katze", "de"))]
     rows = [(k, t, lang) for k, (_, t, lang) in enumerate(rows)]
     model = fit_language_model(spark.createDataFrame(rows, "doc_id int, text string, lang string"), piece_file())
-    texts = [("THE DOG!", "en"), ("und der", "de"), (None, "und"), ("", "und"), ("12 #", "und"), ("the" * 4000, "en")]
+    texts = [("THE DOG!", "en"), ("und der", "de"), (None, "und"), ("", "und"), ("12 #", "und"), ("the" * 4000, "en"),
+             ("\u2014\u2022\u2550" * 20 + " the dog", "en"), ("\u4e00\ua66e\u0f40" * 20 + " the dog and the cat", "en"), ("\u2014" * 30, "und")]
     df = spark.createDataFrame(texts, "text string, lang string").withColumn("found", model.predict("text"))
     assert [r.found.lang for r in df.collect()] == [lang for _, lang in texts]
     assert fit_language_model(df.select(F.lit(1).alias("doc_id"), "text", "lang").limit(0), piece_file()).languages == ()
+
+
+def test_symbols_and_rare_letters_leave_the_language_clear():
+    chances = np.full((257, 2), 1e-11)
+    chances[list(b" the"), 1] = 0.2
+    chances[-1] = 0
+    texts = pa.array(["the", "\u2014\u2022" * 20 + " the", "\ua66e" * 20 + " the"])
+    found = predict_texts(texts, ("de", "en"), PieceTable([bytes([b]) for b in range(256)]), chances).to_pylist()
+    assert [f["lang"] for f in found] == ["en"] * 3 and all(f["score"] > 0.99 for f in found)
