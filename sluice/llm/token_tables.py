@@ -9,6 +9,7 @@ documents, and counts and offsets can be read without the ids.
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from collections.abc import Iterator
 
@@ -19,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.tokens import shared_encoder
-from sluice.llm.words import scan_groups
 
 ENCODED = "key bigint, source string, part int, before bigint, n_tokens bigint, ids array<int>"
 
@@ -41,17 +41,20 @@ def encode_documents(
         seen: dict[str, int] = {}
         for batch in batches:
             keys, texts, sources = batch.columns
-            for first, last, _, _ in scan_groups(texts):
-                ids = encoder.encode(texts.slice(first, last - first), end)
-                sizes = np.array([len(x) // 4 for x in ids])
-                before = np.empty(len(ids), np.int64)
+            for first, last, ids, sizes in encoder.encode(texts, end):
+                before = np.empty(len(sizes), np.int64)
                 for i, (name, n) in enumerate(zip(sources.slice(first, last - first).to_pylist(), sizes.tolist(), strict=True)):
                     before[i] = seen.get(name, 0)
                     seen[name] = before[i] + n
-                lists = pa.array([np.frombuffer(x, "<u4").astype(f"<u{id_bytes}").tobytes() for x in ids], pa.binary()) if id_bytes else pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+                ends = np.concatenate([[0], np.cumsum(sizes)])
+                if id_bytes:
+                    raw = ids.astype(f"<u{id_bytes}").tobytes()
+                    bounds = (ends * id_bytes).tolist()
+                    lists = pa.array([raw[a:b] for a, b in itertools.pairwise(bounds)], pa.binary())
+                else:
+                    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.view(np.int32)))
                 yield pa.RecordBatch.from_arrays(
-                    [keys.slice(first, last - first), sources.slice(first, last - first), pa.array(np.full(len(ids), part), pa.int32()),
+                    [keys.slice(first, last - first), sources.slice(first, last - first), pa.array(np.full(len(sizes), part), pa.int32()),
                      pa.array(before), pa.array(sizes), lists],
                     names=["key", "source", "part", "before", "n_tokens", "ids"])
 

@@ -7,21 +7,16 @@ The driver reads a tokenizer file once and sends its text (a few MB) to the task
 from __future__ import annotations
 
 import functools
+import itertools
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+
+from sluice.llm.units import Ragged, UnitMemory
 
 END_OF_DOCUMENT = 2
-# White space that the tokenizer may join: runs, and other than space and newline.
-_RUNS = (
-    r"[\p{Z}\x09-\x0d\x1c-\x1f\x{85}]{2}"
-    r"|[\x09\x0b-\x0d\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-)
-_MARKS = ".,;:!?%*#$&"
-# Words kept with their ids, per process; as many older ones stay until the next change.
-CACHED_WORDS = 250_000
 
 
 def tokenizer_folder(folder: str | None = None) -> str:
@@ -41,80 +36,41 @@ def byte_tokenizer_json(folder: str | None = None) -> str:
         return file.read()
 
 
-class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, remembering words.
+def load_tokenizer(definition: str):
+    """A byte-level tokenizer that leaves running in parallel to Spark."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(definition)
 
-    A byte-level tokenizer starts a new piece at every single space or newline, so a text's ids
-    are those of its words in turn, each with the space or newline before it. Texts with runs of
-    white space, or other white space, are encoded whole.
-    """
+
+class Encoder:
+    """Encodes texts to 32-bit ids, remembering the ids of units of text."""
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        self._tokenizer = load_tokenizer(definition)
+        self._memory = UnitMemory(self._learn, self._forget)
+        self._forget()
 
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._newline = self._ids("\n")
-        self._words: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-        self._marks: dict[str, bytes] = {}
+    def _forget(self) -> None:
+        self._ids = Ragged(np.uint32)
 
-    def _ids(self, text: str) -> bytes:
-        (found,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(found.ids, "<u4").tobytes()
+    def _learn(self, units: list[str]) -> None:
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(units, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self._ids.extend(np.fromiter(itertools.chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes)
 
-    def _learn(self, words: list[str]) -> None:
-        """Learn the ids of words, given without the space or with the newline before them.
+    def encode(self, texts: pa.Array, end: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Groups of rows: first row, last row + 1, their ids in turn and the number of ids of each.
 
-        The tokenizer cuts between a letter or digit and the marks after it, so a word that ends
-        in marks has the ids of its stem and those of the marks.
+        The id ``end`` follows every text; a null is an empty text.
         """
-        known = self._words
-        known.update((word, self._older[word]) for word in words if word in self._older)
-        stems = {word: word.rstrip(_MARKS) for word in words if word not in known}
-        marked = {word: stem for word, stem in stems.items() if stem != word and stem[-1:].isalnum()}
-        self._encode_words([w for w in {marked.get(word, word) for word in stems} if w not in known])
-        for word, stem in marked.items():
-            marks = word[len(stem) :]
-            if marks not in self._marks:
-                self._marks[marks] = self._ids(marks)
-            known[word] = known[stem] + self._marks[marks]
-
-    def _encode_words(self, words: list[str]) -> None:
-        """Encode words in one go, a newline between them, and cut the ids at the newlines."""
-        for after, group in ((b"", [w for w in words if w[:1] != "\n"]), (self._newline, [w for w in words if w[:1] == "\n"])):
-            if not group:
-                continue
-            text = "\n".join([w[1:] for w in group] if after else [" " + w for w in group])
-            ids = np.frombuffer(self._ids(text), "<u4")
-            cuts = np.flatnonzero(ids == np.frombuffer(self._newline, "<u4")[0])
-            body, ends = ids.tobytes(), [*(cuts * 4).tolist(), len(ids) * 4]
-            begins = [0, *(cuts * 4 + 4).tolist()]
-            self._words.update(zip(group, [after + body[b:e] for b, e in zip(begins, ends, strict=True)], strict=True))
-
-    def encode(self, texts: pa.Array, end: int) -> list[bytes]:
-        """The ids of each text and the id ``end`` after them; a null is an empty text."""
-        last = end.to_bytes(4, "little")
-        out = []
-        known = self._words
-        joined = pc.match_substring_regex(texts, _RUNS).to_pylist()
-        for text, whole in zip(texts.to_pylist(), joined, strict=True):
-            if not text:
-                out.append(last)
-            elif whole:
-                out.append(self._ids(text) + last)
-            else:
-                first, *rest = text.replace("\n", " \n").split(" ")
-                try:
-                    ids = list(map(known.__getitem__, rest))
-                except KeyError:
-                    if len(known) > CACHED_WORDS:
-                        self._older, self._words = known, {}
-                        known = self._words
-                    self._learn([word for word in set(rest) if word not in known])
-                    ids = [known[word] for word in rest]
-                out.append((self._ids(first) if first else b"") + b"".join(ids) + last)
-        return out
+        for first, last, row, numbers in self._memory.groups(texts):
+            held, sizes = self._ids.take(numbers)
+            own = np.repeat(row, sizes)
+            ids = np.full(len(held) + last - first, end, np.uint32)
+            ids[np.arange(len(held)) + own] = held
+            yield first, last, ids, np.bincount(own, minlength=last - first) + 1
 
 
 @functools.lru_cache(maxsize=1)

@@ -12,8 +12,10 @@ from sluice.llm.mixture_packing import pack_documents
 from sluice.llm.separator_scan import separator_scan
 from sluice.llm.token_tables import ids_crc32, read_token_table, write_token_table
 from sluice.llm.tokens import Encoder, byte_tokenizer_json
+from sluice.llm.units import UnitMemory
 
-PARTS = ["  ", " ", "\n", "\t", "a", "it's", "B,", "é!", "1", "\u00a0", "\u3000", "\x1c", " the", "\r", "word.", "<|endoftext|>", "\u0301"]
+PARTS = ["  ", " ", "\n", "\t", "a", "it's", "B,", "é!", "1", "\u00a0", "\u3000", "\x1c", " the", "\r", "word.", "<|endoftext|>", "\u0301",
+         "\u2003", "\u2028", "\u1680", "\u205f", "\x85", "À", "р", "...", "?!", " $5.00", "*#"]
 
 
 @pytest.fixture(scope="module")
@@ -28,12 +30,26 @@ def crc(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
-def test_remembered_words_give_the_same_ids(plain):
+def encoded(encoder, texts):
+    for _, _, ids, sizes in encoder.encode(pa.array(texts, pa.string()), 2):
+        yield from (part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1]))
+
+
+def test_remembered_units_give_the_same_ids(plain):
     random.seed(2)
     encoder = Encoder(byte_tokenizer_json())
-    texts = [None, ""] + ["".join(random.choices(PARTS, k=random.randint(1, 9))) for _ in range(4000)]
-    for text, ids in zip(texts, encoder.encode(pa.array(texts), 2), strict=True):
-        assert np.frombuffer(ids, "<u4").tolist() == [*plain(text), 2], repr(text)
+    texts = [None, ""] + ["".join(random.choices(PARTS, k=random.randint(1, 9))) for _ in range(6000)]
+    for text, ids in zip(texts, encoded(encoder, texts), strict=True):
+        assert ids == [*plain(text), 2], repr(text)
+    assert list(encoded(encoder, [])) == []
+
+
+def test_a_full_memory_starts_afresh(plain, monkeypatch):
+    monkeypatch.setattr(UnitMemory.__init__, "__defaults__", (50,))
+    encoder = Encoder(byte_tokenizer_json())
+    for k in range(30):
+        texts = [f"one {k} two{k % 7} {k * k}, three.", "", "the end"]
+        assert list(encoded(encoder, texts)) == [[*plain(text), 2] for text in texts]
 
 
 def rows_of(n):
