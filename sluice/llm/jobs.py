@@ -17,6 +17,7 @@ from sluice.llm.rule_ensemble import fit_rule_ensemble
 from sluice.llm.shingle_join import Similarity, similarity_classes
 from sluice.llm.statistics import ratios, text_counts
 from sluice.llm.template_match import benchmark_matches
+from sluice.llm.token_alignment import align_tokens
 from sluice.llm.token_tables import ids_crc32, read_token_table, write_token_table
 from sluice.llm.tokens import END_OF_DOCUMENT, byte_tokenizer_json, piece_file
 from sluice.llm.training import bounded_sample, held_out
@@ -129,3 +130,17 @@ def packed_sequences(spark: SparkSession, source_dir: str, tokenizer_dir: str |
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold a benchmark question, possibly with other names, numbers or units."""
     return benchmark_matches(read_source(spark, source_dir, "documents"), read_source(spark, source_dir, "benchmark"))
+
+
+def token_alignment_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align the byte-level and the sentence-piece tokens of every document.
+
+    One row per document: token, group and link counts, how many links join the usual pair of
+    ids, and the SHA-256 of the groups as text (empty without tokens).
+    """
+    with open(piece_file(tokenizer_dir), "rb") as file:
+        model = file.read()
+    aligned = align_tokens(read_source(spark, source_dir, "documents"), byte_tokenizer_json(tokenizer_dir), model)
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return aligned.select(F.col("key").alias("doc_id"), *counts, digest.alias("groups_sha256"))
