@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.decision_list import DecisionList, learn_decision_list
+from sluice.llm.importance_resampling import resample
 from sluice.llm.language_id import fit_language_model
 from sluice.llm.mixture_packing import pack_documents
 from sluice.llm.rule_ensemble import fit_rule_ensemble
@@ -144,3 +145,13 @@ def token_alignment_digests(spark: SparkSession, source_dir: str, tokenizer_dir:
     digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
     counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
     return aligned.select(F.col("key").alias("doc_id"), *counts, digest.alias("groups_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Draw one document in twenty towards the wording of the benchmark.
+
+    One row per document: ``doc_id``, ``n_features``, ``weight``, ``score`` and ``rank`` (null for
+    those not drawn).
+    """
+    drawn = resample(read_source(spark, source_dir, "documents"), read_source(spark, source_dir, "benchmark"))
+    return drawn.select(F.col("key").alias("doc_id"), "n_features", "weight", "score", "rank")
