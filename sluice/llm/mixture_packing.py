@@ -4,15 +4,20 @@ Every source is a queue of tokens, cut into segments of about ``segment`` tokens
 filled by deficit round-robin: in each round a queue earns credit in proportion to its target
 share and sends as many whole segments as its credit covers; what is left over - its deficit -
 is carried into the next round. One round fills one window, and the stream of segments is cut
-every ``window`` tokens, so all sequences but the last are full.
+every ``window`` tokens, so all sequences but the last are full. Queues start with different
+credits, so that equal sources take turns instead of all sending in one round.
 
 The credit a queue has earned after ``r`` rounds is a simple product, so its deficit at any
 window is known without replaying the rounds before. Each task therefore places the documents
 it holds on its own, as if the deficits had been handed from window to window and from partition
 to partition, and no token crosses the network.
 
+Of many sources the largest ones are queues of their own and the others form groups; a group's
+tokens are mixed in the same way, and the group is one queue. So every source keeps its share.
+The driver and each task hold the name and length of every source, and nothing else that grows.
+
 Defined results: a null text is a document of one id, the end mark. Sources that are null or
-empty are one source. Of more than ``MAX_QUEUES`` sources, the smaller ones share a queue.
+empty are one source.
 """
 
 from __future__ import annotations
@@ -29,7 +34,10 @@ from pyspark.sql import functions as F
 from sluice.llm.token_tables import encode_documents, write_encoded
 from sluice.session import work_dir
 
-MAX_QUEUES = 1000
+# Queues that one round-robin serves; of more sources, half of the places go to groups.
+QUEUES = 256
+# Steps of the golden ratio spread the queues' first credits evenly, however many there are.
+_GOLDEN = (5**0.5 - 1) / 2
 # Rows of the table of queue positions that every task may get (about 50 MB).
 BROADCAST_ROWS = 1_000_000
 PIECES = (
@@ -50,6 +58,7 @@ class RoundRobin:
         count = np.maximum(1, np.rint(self.tokens / self.segment))
         object.__setattr__(self, "segments", count.astype(np.int64))
         object.__setattr__(self, "size", self.tokens / count)
+        object.__setattr__(self, "credit", (_GOLDEN * np.arange(len(count)) + 0.5) % 1)
 
     def bound(self, queue: np.ndarray, segment: np.ndarray) -> np.ndarray:
         """Where a segment begins in its queue."""
@@ -63,14 +72,14 @@ class RoundRobin:
         return found + (self.bound(queue, found + 1) <= position)
 
     def sent(self, queue: np.ndarray, rounds: np.ndarray) -> np.ndarray:
-        """Segments a queue has sent after so many rounds; it starts with credit for half of one."""
-        earned = np.floor(rounds * (self.share[queue] * self.window / self.size[queue]) + 0.5)
+        """Segments a queue has sent after so many rounds; it starts with credit for part of one."""
+        earned = np.floor(rounds * (self.share[queue] * self.window / self.size[queue]) + self.credit[queue])
         return np.minimum(earned, self.segments[queue]).astype(np.int64)
 
     def place(self, queue: np.ndarray, segment: np.ndarray) -> np.ndarray:
         """Where a segment begins in the stream of all segments."""
         per_round = self.share[queue] * self.window / self.size[queue]
-        rounds = np.maximum(1, np.ceil((segment + 0.5) / per_round)).astype(np.int64)
+        rounds = np.maximum(1, np.ceil((segment + 1 - self.credit[queue]) / per_round)).astype(np.int64)
         rounds += self.sent(queue, rounds) <= segment
         rounds -= (rounds > 1) & (self.sent(queue, rounds - 1) > segment)
         each, which = np.unique(rounds, return_inverse=True)
@@ -86,11 +95,11 @@ class RoundRobin:
             out[at] += before.sum(axis=1)[which[at] - k] + earlier[which[at] - k, queue[at]]
         return out
 
-    def pieces(self, queue: np.ndarray, position: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Cut documents at the ends of segments and windows.
+    def spread(self, queue: np.ndarray, position: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Cut documents at the ends of segments.
 
         Returns the document's number, the piece's start in it, its length and its place in the
-        stream; neighbours that stay together in one window are one piece.
+        stream.
         """
         first, last = self.segment_of(queue, position), self.segment_of(queue, position + size - 1)
         n = last - first + 1
@@ -99,16 +108,52 @@ class RoundRobin:
         q = queue[doc]
         begin = np.maximum(self.bound(q, segment), position[doc])
         end = np.minimum(self.bound(q, segment + 1), (position + size)[doc])
-        place = self.place(q, segment) + begin - self.bound(q, segment)
-        start, length = begin - position[doc], end - begin
-        parts = (place + length - 1) // self.window - place // self.window + 1
+        return doc, begin - position[doc], end - begin, self.place(q, segment) + begin - self.bound(q, segment)
+
+
+class Mixture:
+    """The stream of any number of sources, given in descending order of their tokens."""
+
+    def __init__(self, tokens: np.ndarray, share: np.ndarray, window: int, segment: int, queues: int = QUEUES):
+        self._own = len(tokens) if len(tokens) <= queues else queues // 2
+        self._groups = 0 if self._own == len(tokens) else queues - self._own
+        members = [slice(self._own + g, None, self._groups) for g in range(self._groups)]
+        self._inner = [Mixture(tokens[m], share[m] / share[m].sum(), window, segment, queues) for m in members]
+        sums = lambda values: np.concatenate([values[: self._own], np.array([values[m].sum() for m in members], values.dtype)])
+        self._robin = RoundRobin(sums(tokens), sums(share), window, segment)
+        self._window = window
+
+    def spread(self, source: np.ndarray, position: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
+        """As :meth:`RoundRobin.spread`, for documents at a position of their source."""
+        doc, start = np.arange(len(source)), np.zeros(len(source), np.int64)
+        if self._groups and (source >= self._own).any():
+            alone = np.flatnonzero(source < self._own)
+            found = [(alone, start[alone], size[alone], position[alone], source[alone])]
+            member, group = np.divmod(source - self._own, self._groups)
+            for g in np.unique(group[source >= self._own]).tolist():
+                at = np.flatnonzero((source >= self._own) & (group == g))
+                own, begin, length, place = self._inner[g].spread(member[at], position[at], size[at])
+                found.append((at[own], begin, length, place, np.full(len(own), self._own + g)))
+            doc, start, size, position, source = (np.concatenate(x) for x in zip(*found, strict=True))
+            order = np.lexsort([start, doc])
+            doc, start, size, position, source = (x[order] for x in (doc, start, size, position, source))
+        part, begin, length, place = self._robin.spread(source, position, size)
+        return doc[part], start[part] + begin, length, place
+
+    def pieces(self, source: np.ndarray, position: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Cut documents at the ends of segments and windows.
+
+        Returns the same as :meth:`spread`; neighbours that stay together in one window are one piece.
+        """
+        doc, start, length, place = self.spread(source, position, size)
+        parts = (place + length - 1) // self._window - place // self._window + 1
         number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
         doc, start, length, place = (np.repeat(x, parts) for x in (doc, start, length, place))
-        cut = np.where(number == 0, place, (place // self.window + number) * self.window)
-        upto = np.minimum(place + length, (place // self.window + number + 1) * self.window)
+        cut = np.where(number == 0, place, (place // self._window + number) * self._window)
+        upto = np.minimum(place + length, (place // self._window + number + 1) * self._window)
         start, length = start + cut - place, upto - cut
         joined = np.zeros(len(doc), bool)
-        joined[1:] = (doc[1:] == doc[:-1]) & (cut[1:] == upto[:-1]) & (cut[1:] % self.window != 0)
+        joined[1:] = (doc[1:] == doc[:-1]) & (cut[1:] == upto[:-1]) & (cut[1:] % self._window != 0)
         head = np.flatnonzero(~joined)
         return doc[head], start[head], np.add.reduceat(length, head) if len(head) else length, cut[head]
 
@@ -138,16 +183,10 @@ def pack_documents(
 
     totals = encoded.groupBy("source", "part").agg(F.sum("n_tokens").alias("n"))
     by_source = totals.groupBy("source").agg(F.sum("n").alias("tokens"))
-    largest = by_source.orderBy(F.desc("tokens"), "source").limit(MAX_QUEUES).collect()
-    names = [r["source"] for r in largest]
-    lengths = [r["tokens"] for r in largest]
-    rest = (by_source.agg(F.sum("tokens")).first()[0] or 0) - sum(lengths)
-    if rest:
-        names.append(None)
-        lengths.append(rest)
-    if not names:
+    listed = by_source.orderBy(F.desc("tokens"), "source").collect()
+    if not listed:
         return spark.createDataFrame([], PIECES)
-    tokens = np.array(lengths, np.int64)
+    names, tokens = [r["source"] for r in listed], np.array([r["tokens"] for r in listed], np.int64)
     target = tokens / tokens.sum()
     if shares:
         usual = sum(shares.values()) / len(shares)
@@ -155,11 +194,11 @@ def pack_documents(
         if (target <= 0).any():
             raise ValueError("target shares must be positive")
         target = target / target.sum()
-    robin = RoundRobin(tokens, target, window, segment)
+    mixture = Mixture(tokens, target, window, segment)
 
-    queues = spark.createDataFrame([(n, i) for i, n in enumerate(names) if n is not None], "source string, queue int")
-    numbered = totals.join(F.broadcast(queues), "source", "left").fillna(len(names) - 1, "queue")
-    upto = F.sum("n").over(Window.partitionBy("queue").orderBy("source", "part").rowsBetween(Window.unboundedPreceding, 0))
+    queues = spark.createDataFrame(list(zip(names, range(len(names)), strict=True)), "source string, queue int")
+    numbered = totals.join(queues, "source")
+    upto = F.sum("n").over(Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, 0))
     bases = numbered.select("source", "part", "queue", (upto - F.col("n")).alias("base"))
     if totals.count() <= BROADCAST_ROWS:
         bases = F.broadcast(bases)
@@ -167,7 +206,7 @@ def pack_documents(
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, sources, queue, position, size, ids = batch.columns
-            doc, start, length, place = robin.pieces(*(c.to_numpy().astype(np.int64) for c in (queue, position, size)))
+            doc, start, length, place = mixture.pieces(*(c.to_numpy().astype(np.int64) for c in (queue, position, size)))
             values = np.ascontiguousarray(ids.values.to_numpy(), "<i4")
             begin = ids.offsets.to_numpy()[doc] + start
             crc = [zlib.crc32(values[a:b]) for a, b in zip(begin.tolist(), (begin + length).tolist(), strict=True)]

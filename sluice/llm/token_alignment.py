@@ -35,6 +35,8 @@ from sluice.sources.tables import stage
 # rarer pairs are joined.
 SHARED_PAIRS = 2_000_000
 _B_BITS = 32
+# Distinct units that a process remembers: each also holds its groups as text.
+REMEMBERED = 400_000
 
 
 class Overlaps(NamedTuple):
@@ -98,7 +100,7 @@ class Aligner:
         self._a_bytes = {i: bytes(map(alphabet.__getitem__, t)) for i, t in vocabulary.items()}
         size = range(self._b.get_piece_size())
         self._b_bytes = [_piece_bytes(self._b.id_to_piece(i), self._b.is_byte(i)) for i in size]
-        self._memory = UnitMemory(self._learn, self._forget)
+        self._memory = UnitMemory(self._learn, self._forget, REMEMBERED)
         self._forget()
 
     def _forget(self) -> None:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sluice.llm.mixture_packing import pack_documents
+from sluice.llm.mixture_packing import Mixture, pack_documents
 from sluice.llm.separator_scan import separator_scan
 from sluice.llm.token_tables import ids_crc32, read_token_table, write_token_table
 from sluice.llm.tokens import Encoder, byte_tokenizer_json
@@ -103,3 +103,33 @@ def test_separators_across_blocks_and_files(spark, tmp_path, block):
         (tmp_path / name).write_bytes(np.array(part, "<u4").tobytes())
     got = sorted(map(tuple, separator_scan(spark, str(tmp_path), 2, block_ids=block).collect()))
     assert got == [(0, 0, 3, True), (1, 3, 1, True), (2, 4, 9, True), (3, 13, 2, True), (4, 15, 1, False)]
+
+
+def source_shares(tokens, target, windows, queues=256):
+    """Place every source as one document and return its share of each of the first windows."""
+    mixture = Mixture(tokens, target, 1024, 128, queues)
+    n = len(tokens)
+    source, start, length, place = mixture.pieces(np.arange(n), np.zeros(n, np.int64), tokens)
+    order = np.argsort(place)
+    assert (np.cumsum(length[order]) - length[order] == place[order]).all() and length.sum() == tokens.sum()
+    assert (np.bincount(source, length, minlength=n) == tokens).all()
+    held = np.zeros((windows, n))
+    early = place // 1024 < windows
+    np.add.at(held, (place[early] // 1024, source[early]), length[early])
+    return held / 1024
+
+
+def test_every_window_keeps_the_mixture():
+    tokens = np.array([5_000_000] + [3_000] * 300)
+    held = source_shares(tokens, tokens / tokens.sum(), 5_700)
+    # 85 % of the tokens are the large source's: two segments more or less in a window.
+    assert abs(held[:, 0] - tokens[0] / tokens.sum()).max() < 0.26
+
+
+@pytest.mark.parametrize("queues", [16, 64])
+def test_given_shares_hold_for_every_source(queues):
+    tokens = np.array([400_000] * 4 + [40_000] * 200)
+    target = np.array([0.1] * 4 + [0.6 / 200] * 200)
+    held = source_shares(tokens, target, 2_000, queues)
+    assert abs(held.mean(axis=0) / target - 1).max() < 0.1
+    assert abs(held[:, :4].sum(axis=1) - 0.4).max() < 0.45
