@@ -35,7 +35,7 @@ from sluice.llm.token_tables import encode_documents, write_encoded
 from sluice.session import work_dir
 
 # Queues that one round-robin serves; of more sources, half of the places go to groups.
-QUEUES = 256
+QUEUES = 512
 # Steps of the golden ratio spread the queues' first credits evenly, however many there are.
 _GOLDEN = (5**0.5 - 1) / 2
 # Rows of the table of queue positions that every task may get (about 50 MB).

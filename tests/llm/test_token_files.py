@@ -123,7 +123,7 @@ def test_every_window_keeps_the_mixture():
     tokens = np.array([5_000_000] + [3_000] * 300)
     held = source_shares(tokens, tokens / tokens.sum(), 5_700)
     # 85 % of the tokens are the large source's: two segments more or less in a window.
-    assert abs(held[:, 0] - tokens[0] / tokens.sum()).max() < 0.26
+    assert abs(held[:, 0] - tokens[0] / tokens.sum()).max() < 0.13
 
 
 @pytest.mark.parametrize("queues", [16, 64])
@@ -132,4 +132,4 @@ def test_given_shares_hold_for_every_source(queues):
     target = np.array([0.1] * 4 + [0.6 / 200] * 200)
     held = source_shares(tokens, target, 2_000, queues)
     assert abs(held.mean(axis=0) / target - 1).max() < 0.1
-    assert abs(held[:, :4].sum(axis=1) - 0.4).max() < 0.45
+    assert abs(held[:, :4].sum(axis=1) - 0.4).max() < 0.3
