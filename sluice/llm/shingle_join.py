@@ -139,29 +139,38 @@ def _part_keys(row: np.ndarray, shingles: np.ndarray, n: np.ndarray, similarity:
     return np.concatenate(rows), np.concatenate(keys)
 
 
-def _set_sketch(text: str, similarity: Similarity) -> Column:
-    """For each text: set size, a 128-bit digest of the set, and the keys of its parts."""
+def _set_sketch(text: str, width: int) -> Column:
+    """For each text: set size and a 128-bit digest of the set."""
 
     def sketch(texts: pa.Array) -> pa.Array:
         n_all = np.zeros(len(texts), np.int64)
         digests = np.zeros((2, len(texts)), U64)
-        held, sizes = [], np.zeros(len(texts), np.int64)
-        for first, last, row, shingles in shingle_sets(texts, similarity.width):
+        for first, last, row, shingles in shingle_sets(texts, width):
             n = np.bincount(row, minlength=last - first)
             ends = np.cumsum(n)
             for k in range(2):
                 sums = np.concatenate([[U64(0)], np.cumsum(mix(shingles + U64(k + 2)))])
                 digests[k, first:last] = sums[ends] - sums[ends - n]
-            owner, keys = _part_keys(row, shingles, n, similarity)
-            held.append(keys[np.argsort(owner, kind="stable")].view(np.int64))
             n_all[first:last] = n
+        low, high = (pa.array(d.view(np.int64)) for d in digests)
+        return pa.StructArray.from_arrays([pa.array(n_all), low, high], names=["n", "low", "high"])
+
+    return F.arrow_udf(sketch, "n bigint, low bigint, high bigint")(text)
+
+
+def _list_keys(text: str, similarity: Similarity) -> Column:
+    """The keys of the index lists that hold a text's set."""
+
+    def keys(texts: pa.Array) -> pa.Array:
+        held, sizes = [np.zeros(0, U64)], np.zeros(len(texts), np.int64)
+        for first, last, row, shingles in shingle_sets(texts, similarity.width):
+            owner, found = _part_keys(row, shingles, np.bincount(row, minlength=last - first), similarity)
+            held.append(found[np.argsort(owner, kind="stable")])
             sizes[first:last] = np.bincount(owner, minlength=last - first)
         offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-        keys = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*held, np.zeros(0, np.int64)])))
-        low, high = (pa.array(d.view(np.int64)) for d in digests)
-        return pa.StructArray.from_arrays([pa.array(n_all), low, high, keys], names=["n", "low", "high", "keys"])
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(held).view(np.int64)))
 
-    return F.arrow_udf(sketch, "n bigint, low bigint, high bigint, keys array<bigint>")(text)
+    return F.arrow_udf(keys, "array<bigint>")(text)
 
 
 def _shingle_array(text: str, width: int) -> Column:
@@ -233,22 +242,27 @@ def _forest(i: np.ndarray, j: np.ndarray, size: int) -> list[int]:
 
 
 def compare_members(group: pd.DataFrame, similarity: Similarity) -> pd.DataFrame:
-    """Links among the members of one leader that lie in two given blocks (or in one)."""
+    """Links among the members of one leader that lie in two given blocks (or in one).
+
+    Two members that both link to the leader are connected already and are not compared.
+    """
     group = group.sort_values(["block", "member"], ignore_index=True)
     block = group["block"].to_numpy()
     a = np.flatnonzero(block == block[0])
     b = np.flatnonzero(block == block[-1])
     n, lacks, adds = group["n"].to_numpy(), list(group["lacks"]), list(group["adds"])
+    linked = group["linked"].to_numpy()
+    # Each side's members without a link to the leader meet all of the other side.
+    meetings = [(a[~linked[a]], b), (a[linked[a]], b[~linked[b]])]
     some = lambda values, at: [np.asarray(values[k]) for k in at]
     fewer = np.array([len(x) for x in lacks])
-    found_i, found_j = [], []
-    for k in range(0, len(a), 256):
-        part = a[k : k + 256]
+    found_i, found_j = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for part, b in ((own[k : k + 256], other) for own, other in meetings if len(other) for k in range(0, len(own), 256)):
         common = (
             group["n_leader"].iloc[0] - fewer[part, None] - fewer[None, b]
             + _common(some(lacks, part), some(lacks, b)) + _common(some(adds, part), some(adds, b))
         )
-        i, j = np.nonzero(similarity.links(common, n[part, None], n[None, b]) & (part[:, None] < b[None, :]))
+        i, j = np.nonzero(similarity.links(common, n[part, None], n[None, b]) & (part[:, None] != b[None, :]))
         found_i.append(part[i])
         found_j.append(b[j])
     i, j = np.concatenate(found_i), np.concatenate(found_j)
@@ -280,12 +294,13 @@ def _member_links(differences: DataFrame, similarity: Similarity) -> DataFrame:
         F.transform(upto(above), lambda k: pair(s, number, s + 1, k)),
         F.transform(upto(below), lambda k: pair(s - 1, k, s, number)),
     )
-    # A leader with one member has nothing left to compare.
-    several = differences.groupBy("leader").count().where("count > 1").select("leader")
+    # A leader with one member, or with links to all, has nothing left to compare.
+    several = differences.groupBy("leader").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("apart"))
+    several = several.where("n > 1 AND apart > 0").select("leader")
     dealt = (
         placed.join(around, "leader").join(several, "leader", "left_semi")
         .withColumn("block", (s.cast("bigint") * 1_000_000 + number))
-        .select("leader", "member", "n_leader", "n", "lacks", "adds", "block", F.explode(pairs).alias("pair"))
+        .select("leader", "member", "n_leader", "n", "lacks", "adds", "linked", "block", F.explode(pairs).alias("pair"))
     )
 
     def links(group: pd.DataFrame) -> pd.DataFrame:
@@ -294,6 +309,11 @@ def _member_links(differences: DataFrame, similarity: Similarity) -> DataFrame:
     return dealt.groupBy("leader", "pair").applyInPandas(links, "a bigint, b bigint")
 
 
+def _texts_of(source: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts with these ids; only a short list of ids is sent to every task."""
+    return source.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
+
+
 def similarity_classes(documents: DataFrame, similarity: Similarity, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Class of every document: ``key``, ``n_shingles`` and ``component_id``.
 
@@ -304,45 +324,31 @@ def similarity_classes(documents: DataFrame, similarity: Similarity, *, key: str
     spark = documents.sparkSession
     folder = work_dir(spark, "shingle-join")
     source = documents.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
-    sketches = stage(spark, source.select("id", _set_sketch("text", similarity).alias("s")).select("id", "s.*"), f"{folder}/sketches")
-
-    filled = sketches.where("n > 0")
-    # Equal sets: the least document stands for them.
-    copies = filled.groupBy("n", "low", "high").agg(F.min("id").alias("first"))
-    # The least member of each index list leads it. Equal sets share all lists, so a leader
-    # always stands for its own set.
-    parts = filled.select("id", F.explode("keys").alias("part"))
+    sketches = stage(spark, source.select("id", _set_sketch("text", similarity.width).alias("s")).select("id", "s.*"), f"{folder}/sketches")
+
+    # Equal sets: the least document stands for them, so copies cost nothing from here on.
+    copies = stage(spark, sketches.where("n > 0").groupBy("n", "low", "high").agg(F.min("id").alias("first")), f"{folder}/copies")
+    parts = _texts_of(source, copies.select(F.col("first").alias("id"))).select("id", F.explode(_list_keys("text", similarity)).alias("part"))
+    # The least member of each index list leads it.
     led = parts.withColumn("leader", F.min("id").over(Window.partitionBy("part"))).where("id != leader")
-    met = led.select("leader", F.col("id").alias("member")).distinct()
-    pairs = stage(spark, met.join(copies.select(F.col("first").alias("member")), "member", "left_semi"), f"{folder}/pairs")
-
-    ids = pairs.select(F.col("member").alias("id")).union(pairs.select("leader")).distinct()
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    sets = stage(
-        spark,
-        source.join(ids, "id", "left_semi").select("id", _shingle_array("text", similarity.width).alias("shingles")),
-        f"{folder}/sets",
-    )
-    both = (
-        pairs.join(sets.select(F.col("id").alias("member"), F.col("shingles").alias("own")), "member")
-        .join(sets.select(F.col("id").alias("leader"), F.col("shingles").alias("led")), "leader")
-        .select("leader", "member", "led", "own")
-    )
-    differences = stage(
-        spark,
-        both.mapInArrow(_differences, "leader bigint, member bigint, n_leader bigint, n bigint, lacks array<int>, adds array<bigint>"),
-        f"{folder}/differences",
-    )
+    pairs = stage(spark, led.select("leader", F.col("id").alias("member")).distinct(), f"{folder}/pairs")
+
+    def sets(role: str, shingles: str) -> DataFrame:
+        texts = _texts_of(source, pairs.select(F.col(role).alias("id")).distinct())
+        return texts.select(F.col("id").alias(role), _shingle_array("text", similarity.width).alias(shingles))
+
+    both = pairs.join(sets("member", "own"), "member").join(sets("leader", "led"), "leader").select("leader", "member", "led", "own")
+    found = both.mapInArrow(_differences, "leader bigint, member bigint, n_leader bigint, n bigint, lacks array<int>, adds array<bigint>")
     common = F.col("n_leader") - F.size("lacks")
-    direct = differences.where(similarity.links(common, F.col("n_leader"), F.col("n"))).select(
-        F.col("leader").alias("a"), F.col("member").alias("b"))
+    differences = stage(
+        spark, found.withColumn("linked", similarity.links(common, F.col("n_leader"), F.col("n"))), f"{folder}/differences")
+    direct = differences.where("linked").select(F.col("leader").alias("a"), F.col("member").alias("b"))
     links = direct.union(_member_links(differences, similarity))
     classes = connected_components(links, "a", "b")
 
     named = copies.join(classes.select(F.col("node").alias("first"), "component"), "first", "left")
     named = named.select("n", "low", "high", F.coalesce("component", "first").alias("component_id"))
     return (
-        sketches.drop("keys").join(named, ["n", "low", "high"], "left")
+        sketches.join(named, ["n", "low", "high"], "left")
         .select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
     )
