@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, sf_dir)`` and returns the documents it keeps, with their columns;
 the last returns packed pieces. ``sf_dir`` also holds the labels and the benchmark. Every stage is
 written and read again before the next, so a lost executor costs part of one stage.
+
+Documents need ``doc_id``, ``text``, ``lang`` and ``source``; further columns, whatever their names,
+are kept. Defined results: a null text is an empty one, which the first stage drops as it has no
+language. Rows that share a ``doc_id`` stay or go together. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -28,28 +32,32 @@ LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter and those of no clear language."""
     model = fit_language_model(docs.where(~held_out("doc_id")), piece_file())
-    found = docs.withColumn("found_", model.predict("text"))
-    return found.where((F.col("found_.lang") != UNDETERMINED) & (F.col("found_.score") >= LANGUAGE_SCORE)).drop("found_")
+    found = docs.select(F.struct("*").alias("doc"), model.predict("text").alias("found"))
+    return found.where((F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= LANGUAGE_SCORE)).select("doc.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the learned rules reject."""
     rules = learned_quality_rules(spark, stored_counts(spark, docs), read_source(spark, sf_dir, "labels"))
-    counted = docs.withColumn("counts_", text_counts("text"))
-    return counted.where(rules.rule_number(ratios("counts_")).isNull()).drop("counts_")
+    counted = docs.select(F.struct("*").alias("doc"), text_counts("text").alias("counts"))
+    return counted.where(rules.rule_number(ratios("counts")).isNull()).select("doc.*")
+
+
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each class of near copies."""
     classes = similarity_classes(docs, Similarity(width=5, percent=80))
     copies = classes.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, copies)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark question."""
     leaks = benchmark_matches(docs, read_source(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, leaks)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
