@@ -81,15 +81,36 @@ def merge_rows(
     return joined.select(kept).unionByName(new.select(added))
 
 
-def merge_actions(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Per key of either side, what the upsert does to it: ``update``, ``insert`` or ``keep``."""
-    t = target.select(col(key).alias("k"), F.lit(True).alias("t"))
-    s = source.select(col(key).alias("sk"), F.lit(True).alias("s"))
-    j = t.join(s, F.col("k") == F.col("sk"), "full_outer")
-    return j.select(
-        F.coalesce(F.col("k"), F.col("sk")).alias(key),
-        F.when(F.col("t").isNotNull() & F.col("s").isNotNull(), "update")
-        .when(F.col("s").isNotNull(), "insert")
-        .otherwise("keep")
-        .alias("action"),
-    )
+def merge_on(
+    target: DataFrame,
+    source: DataFrame,
+    condition: str,
+    update: Mapping[str, str],
+    insert: Mapping[str, str],
+    *,
+    row: Column | None = None,
+) -> DataFrame:
+    """Rows of ``target`` after merging ``source`` under any SQL condition over ``tgt`` and ``src``.
+
+    ``update`` and ``insert`` map target columns to SQL over the same two names (``insert`` over
+    ``src`` only). A target row with a match takes the ``update`` values; one without stays; a
+    source row that matches nothing is inserted, with NULL in columns that ``insert`` leaves out.
+    Two source rows for one target row are an error, raised while the merge runs.
+
+    ``row`` identifies a target row; by default its file and its place in it, so ``target`` is
+    read from files. Put an equality into the condition where there is one: Spark deals the rows
+    by it, while a condition without any compares every pair.
+    """
+    row = F.struct("_metadata.file_path", "_metadata.row_index") if row is None else row
+    placed = target.select("*", row.alias("__row__"))
+    met = placed.alias("tgt").join(source.alias("src"), F.expr(condition))
+    values = F.struct(*[F.expr(value).cast(target.schema[c].dataType).alias(c) for c, value in update.items()])
+    found = met.select(F.col("tgt.__row__").alias("__row__"), values.alias("__new__"))
+    found = found.groupBy("__row__").agg(F.count(F.lit(1)).alias("n"), F.first("__new__").alias("__new__"))
+    several = F.raise_error(F.concat(F.col("n").cast("string"), F.lit(" source rows match one target row")))
+    found = found.select("__row__", F.when(F.col("n") > 1, several).otherwise(F.col("__new__")).alias("__new__"), F.lit(True).alias("__met__"))
+    taken = lambda c: F.when(F.col("__met__"), F.col("__new__")[c]).otherwise(col(c)) if c in update else col(c)
+    kept = placed.join(found, "__row__", "left").select([taken(c).alias(c) for c in target.columns])
+    new = source.alias("src").join(target.alias("tgt"), F.expr(condition), "left_anti")
+    added = [F.expr(insert.get(f.name, "NULL")).cast(f.dataType).alias(f.name) for f in target.schema.fields]
+    return kept.unionByName(new.select(added))

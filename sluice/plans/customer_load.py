@@ -1,9 +1,8 @@
 """Incremental load of the flat processed customer table from the raw change feed.
 
-Steps of one run: look up the cursor, read the changes committed at or after it (and before
-the run time, which becomes the next cursor), keep inserts and update post-images with a key,
+Steps of one run: look up the cursor, read the changes committed at or after it, keep inserts and update post-images with a key,
 keep the latest row per key, flatten, add lineage and the run date, upsert into the processed
-table rewriting only the Date partitions it touches, and append the new cursor last. A run
+table rewriting only the Date partitions it touches, and append the run time as new cursor. A run
 stopped between the upsert and the cursor write is redone by running it again: the upsert is
 keyed, so a replay changes nothing twice and never moves a row to another Date.
 """
@@ -20,7 +19,7 @@ from sluice import schemas
 from sluice.functions.names import col
 from sluice.operators.changes import changes_since, drop_change_columns, latest_by_key, upsertable
 from sluice.operators.lineage import run_date, with_lineage, with_run_date
-from sluice.operators.merge import check_unique_keys, merge_actions, merge_rows
+from sluice.operators.merge import check_unique_keys, merge_rows
 from sluice.operators.nested import flatten
 from sluice.plans import sql_parts as _q
 from sluice.sources import control as ctl
@@ -28,12 +27,11 @@ from sluice.sources.tables import (
     TableSpec,
     append,
     create,
-    finish_pending_publishes,
     read,
     read_source,
-    rewrite_partitions,
     stage,
 )
+from sluice.sources.keyed_tables import KeyedTable, upsert_partitions
 from sluice.session import work_dir
 
 UTC = dt.timezone.utc
@@ -97,11 +95,6 @@ def prepare_increment(
     return flat.select([col(c) for c in schemas.PROCESSED.fieldNames()])
 
 
-def bounded_changes(feed: DataFrame, cursor: dt.datetime | None, run_ts: dt.datetime) -> DataFrame:
-    """Changes at or after the cursor and strictly before the run time (the next cursor)."""
-    return changes_since(feed, cursor).where(F.col("_commit_timestamp") < F.lit(run_ts))
-
-
 def upsert_processed(target: DataFrame, source: DataFrame, new: DataFrame | None = None) -> DataFrame:
     """The processed rows after upserting ``source``: business columns updated, new keys inserted.
 
@@ -114,7 +107,6 @@ def write_upsert(
     spark: SparkSession,
     spec: TableSpec,
     source: DataFrame,
-    insert_date: str,
     staging: str,
     *,
     check_unique: bool = True,
@@ -122,22 +114,11 @@ def write_upsert(
     """Upsert a deduplicated source into the stored processed table; return touched Dates.
 
     A source with two rows for one key is refused (``check_unique=False`` skips that job for
-    a source that is unique by construction). One look at the target's keys finds the Dates of
-    every source row and is stored: it tells which Dates to rewrite and which rows are new. Only
-    the list of Dates reaches the driver.
+    a source that is unique by construction).
     """
     if check_unique:
         check_unique_keys(source, KEY)
-    finish_pending_publishes(spark, spec)
-    keys = read(spark, spec).select(KEY, "Date").join(source.select(KEY), KEY, "left_semi")
-    dates = keys.groupBy(KEY).agg(F.collect_set("Date").alias("dates"))
-    located = stage(spark, source.join(dates, KEY, "left"), f"{staging}-located")
-    touched = [r[0] for r in located.select(F.explode("dates")).distinct().collect()]
-    values = sorted(set(touched) | {insert_date})
-    matched, new = located.where("dates IS NOT NULL"), located.where("dates IS NULL")
-    rewrite_partitions(
-        spark, spec, values, lambda current: upsert_processed(current, matched.drop("dates"), new.drop("dates")), staging)
-    return values
+    return upsert_partitions(spark, spec, source, [KEY], schemas.BUSINESS_COLUMNS, staging)
 
 
 def run_load(
@@ -155,13 +136,13 @@ def run_load(
 ) -> dict:
     """One incremental run. Returns what it did; an empty increment skips upsert and cursor."""
     cursor = ctl.get_cursor(read(spark, control), source_table)
-    changes = bounded_changes(feed, cursor, run_ts)
+    changes = changes_since(feed, cursor)
     tag = run_ts.strftime("%Y%m%dT%H%M%S")
     source = stage(spark, prepare_increment(changes, run_ts, labels, tie_break), f"{work}/increment/{tag}")
     if source.isEmpty():
         return {"cursor": cursor, "skipped": True}
     # One row per key by construction (latest_by_key), so no uniqueness job is needed.
-    touched = write_upsert(spark, processed, source, run_date(run_ts), f"{work}/staging/{tag}", check_unique=False)
+    touched = write_upsert(spark, processed, source, f"{work}/staging/{tag}", check_unique=False)
     if stop_before_cursor:
         return {"cursor": cursor, "skipped": False, "touched": touched, "cursor_written": False}
     ctl.advance_cursor(spark, control, source_table, run_ts)
@@ -213,15 +194,35 @@ def raw_to_processed_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     return read(spark, processed)
 
 
+def append_increment(
+    spark: SparkSession, feed: DataFrame, processed: KeyedTable, control: TableSpec, run_ts: dt.datetime, source_table: str = "raw_customer_table"
+) -> int:
+    """One run over the commits before ``run_ts`` that appends its changes only; returns their number.
+
+    An empty increment leaves the table and the cursor alone.
+    """
+    cursor = ctl.get_cursor(read(spark, control), source_table)
+    changes = changes_since(feed, cursor).where(F.col("_commit_timestamp") < F.lit(run_ts))
+    rows = processed.append_changes(spark, prepare_increment(changes, run_ts))
+    if rows:
+        ctl.advance_cursor(spark, control, source_table, run_ts)
+    return rows
+
+
 def raw_to_processed_in_increments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Catch up with one run per day at each midnight from 2026-02-16 to 2026-04-01."""
-    work, processed, control = _setup(spark, source_dir, "raw_to_processed_in_increments")
+    """Catch up with one run per day at each midnight from 2026-02-16 to 2026-04-01.
+
+    Every run appends its changes; they are folded into the table once, after the last run.
+    """
+    work, spec, control = _setup(spark, source_dir, "raw_to_processed_in_increments")
+    processed = KeyedTable(spec, (KEY,), tuple(schemas.BUSINESS_COLUMNS)).create(spark)
     feed = read_source(spark, source_dir, "raw_customer_feed")
     day = dt.datetime(2026, 2, 16, tzinfo=UTC)
     while day <= RUN_TS:
-        run_load(spark, feed, processed, control, day, work)
+        append_increment(spark, feed, processed, control, day)
         day += dt.timedelta(days=1)
-    return read(spark, processed)
+    processed.fold(spark, f"{work}/fold")
+    return read(spark, spec)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -233,7 +234,7 @@ def increment_source(spark: SparkSession, source_dir: str, run_ts: dt.datetime =
     control = read_source(spark, source_dir, "etl_control")
     cursor = ctl.get_cursor(control, "raw_customer_table")
     feed = read_source(spark, source_dir, "raw_customer_feed")
-    return prepare_increment(bounded_changes(feed, cursor, run_ts), run_ts)
+    return prepare_increment(changes_since(feed, cursor), run_ts)
 
 
 def merge_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -249,29 +250,28 @@ def merge_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     src = with_run_date(src, RUN_TS).select([col(c) for c in schemas.PROCESSED.fieldNames()])
     src = stage(spark, src, f"{work}/source")
-    write_upsert(spark, processed, src, run_date(RUN_TS), f"{work}/staging")
+    write_upsert(spark, processed, src, f"{work}/staging")
     return read(spark, processed)
 
 
 def merge_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How the incremental upsert treats rows: updated, inserted, untouched, and source rows."""
+    """How the incremental upsert treats rows: updated, inserted, untouched, and source rows.
+
+    Updated and untouched count rows of the target, so together they are its size before the run.
+    """
     control = read_source(spark, source_dir, "etl_control")
     cursor = ctl.get_cursor(control, "raw_customer_table")
-    feed = read_source(spark, source_dir, "raw_customer_feed")
-    inc = upsertable(bounded_changes(feed, cursor, RUN_TS), KEY)
-    keys = inc.select(KEY).distinct()
-    target = read_source(spark, source_dir, "processed_customer").select(KEY)
-    actions = merge_actions(target.distinct(), keys, KEY).where(F.col("action") != "keep")
-    counts = actions.agg(
-        F.count_if(F.col("action") == "update").alias("updated"),
-        F.count_if(F.col("action") == "insert").alias("inserted"),
+    inc = upsertable(changes_since(read_source(spark, source_dir, "raw_customer_feed"), cursor), KEY)
+    source = inc.groupBy(KEY).agg(F.count(F.lit(1)).alias("source_rows"))
+    target = read_source(spark, source_dir, "processed_customer").groupBy(KEY).agg(F.count(F.lit(1)).alias("target_rows"))
+    total = lambda rows, where: F.coalesce(F.sum(F.when(where, F.col(rows))), F.lit(0))
+    has_source, has_target = F.col("source_rows").isNotNull(), F.col("target_rows").isNotNull()
+    return target.join(source, KEY, "full_outer").agg(
+        total("target_rows", has_source).alias("updated"),
+        F.count_if(~has_target).alias("inserted"),
+        total("target_rows", ~has_source).alias("untouched"),
+        total("source_rows", has_source).alias("source_rows"),
     )
-    untouched = target.join(keys, KEY, "left_anti").agg(F.count(F.lit(1)).alias("untouched"))
-    rows = inc.agg(F.count(F.lit(1)).alias("source_rows"))
-    # Each side is one aggregate row; they are put side by side on a constant key.
-    one = [F.lit(0).alias("__one")]
-    out = counts.select("*", *one).join(untouched.select("*", *one), "__one").join(rows.select("*", *one), "__one")
-    return out.select("updated", "inserted", "untouched", "source_rows")
 
 
 def touched_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -331,12 +331,12 @@ RAW_TO_PROCESSED_SQL = _q.upserted(_q.latest_flat(_q.INCREMENT_WHERE))
 RAW_TO_PROCESSED_FIRST_RUN_SQL = (
     f"SELECT *, '2026-04-01' AS Date, 'kafka' AS meta_original_source, 'raw_customer_table' AS meta_source_table, "
     f"'batch_raw_to_processed' AS meta_pipeline_name, false AS meta_pii_flag, 'Public' AS meta_data_classification "
-    f"FROM ({_q.latest_flat(f'_change_type IN {_q.UPSERT_TYPES} AND _CustomerID IS NOT NULL AND _commit_timestamp < {_q.RUN_TS}')})"
+    f"FROM ({_q.latest_flat(f'_change_type IN {_q.UPSERT_TYPES} AND _CustomerID IS NOT NULL ')})"
 )
 
 RAW_TO_PROCESSED_IN_INCREMENTS_SQL = _q.upserted(
-    f"SELECT l.*, f.first_seen FROM ({_q.latest_flat(_q.INCREMENT_WHERE)}) l JOIN "
-    f"(SELECT _CustomerID, min(_commit_timestamp) AS first_seen FROM raw_customer_feed WHERE {_q.INCREMENT_WHERE} "
+    f"SELECT l.*, f.first_seen FROM ({_q.latest_flat(_q.DAILY_RUNS_WHERE)}) l JOIN "
+    f"(SELECT _CustomerID, min(_commit_timestamp) AS first_seen FROM raw_customer_feed WHERE {_q.DAILY_RUNS_WHERE} "
     f"GROUP BY _CustomerID) f USING (_CustomerID)",
     "strftime(CAST(timezone('UTC', s.first_seen) AS DATE) + INTERVAL 1 DAY, '%Y-%m-%d')",
 )
@@ -348,11 +348,11 @@ MERGE_UPSERT_SQL = _q.upserted(
 _INCREMENT_ROWS = f"SELECT * FROM raw_customer_feed WHERE {_q.INCREMENT_WHERE}"
 
 MERGE_STATS_SQL = f"""
-WITH inc AS ({_INCREMENT_ROWS}), k AS (SELECT DISTINCT _CustomerID FROM inc)
+WITH inc AS ({_INCREMENT_ROWS})
 SELECT
-  (SELECT count(*) FROM k WHERE EXISTS (SELECT 1 FROM processed_customer p WHERE p._CustomerID = k._CustomerID)) AS updated,
-  (SELECT count(*) FROM k WHERE NOT EXISTS (SELECT 1 FROM processed_customer p WHERE p._CustomerID = k._CustomerID)) AS inserted,
-  (SELECT count(*) FROM processed_customer p WHERE NOT EXISTS (SELECT 1 FROM k WHERE p._CustomerID = k._CustomerID)) AS untouched,
+  (SELECT count(*) FROM processed_customer WHERE _CustomerID IN (SELECT _CustomerID FROM inc)) AS updated,
+  (SELECT count(DISTINCT _CustomerID) FROM inc WHERE NOT EXISTS (SELECT 1 FROM processed_customer p WHERE p._CustomerID = inc._CustomerID)) AS inserted,
+  (SELECT count(*) FROM processed_customer p WHERE NOT EXISTS (SELECT 1 FROM inc WHERE inc._CustomerID = p._CustomerID)) AS untouched,
   (SELECT count(*) FROM inc) AS source_rows
 """
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import nested
+from sluice.operators.merge import merge_on
+from sluice.plans.feed_reports import SCD2_HISTORY_SQL, scd2_history
 from sluice.sources.tables import read_source
 
 
@@ -70,6 +72,21 @@ def flatten_row_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+IN_FORCE = "src._CustomerID = tgt.customer_id AND src.valid_from <= tgt.updated_at AND (tgt.updated_at < src.valid_to OR src.valid_to IS NULL)"
+
+
+def history_into_profiles(spark: SparkSession, source_dir: str, condition: str = IN_FORCE) -> DataFrame:
+    """Each profile with the customer record in force when it was updated; versions of a customer
+    without a profile are added."""
+    taken = ["_commit_version", "CompanyName", "ContactName", "Phone"]
+    history = scd2_history(spark, source_dir)
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    profiles = read_source(spark, source_dir, "customer_profiles").select(
+        "profile_id", "customer_id", "updated_at", *[F.lit(None).cast(history.schema[c].dataType).alias(c) for c in taken], place.alias("place"))
+    values = {c: f"src.{c}" for c in taken}
+    return merge_on(profiles, history, condition, values, {"customer_id": "src._CustomerID", **values}, row=F.col("place")).drop("place")
+
+
 # ---------------------------------------------------------------------------------------------
 # DuckDB SQL stating the expected result over the input tables, used by the tests.
 
@@ -87,3 +104,13 @@ SELECT profile_id,
        * greatest(1, coalesce(list_sum(list_transform(orders, lambda o: greatest(1, coalesce(len(o.skus), 1)))), 0)) AS flat_rows
 FROM customer_profiles
 """
+
+HISTORY_INTO_PROFILES_SQL = f"""
+WITH history AS ({SCD2_HISTORY_SQL}),
+met AS (SELECT tgt.profile_id, tgt.customer_id, tgt.updated_at, src._CustomerID, src._commit_version, src.CompanyName, src.ContactName, src.Phone
+        FROM customer_profiles tgt LEFT JOIN history src ON {IN_FORCE})
+SELECT profile_id, customer_id, updated_at, _commit_version, CompanyName, ContactName, Phone FROM met
+UNION ALL
+SELECT NULL, h._CustomerID, NULL, h._commit_version, h.CompanyName, h.ContactName, h.Phone FROM history h
+WHERE NOT EXISTS (SELECT 1 FROM met WHERE met._CustomerID = h._CustomerID AND met._commit_version = h._commit_version)
+"""

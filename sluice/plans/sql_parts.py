@@ -43,10 +43,13 @@ def latest_flat(where: str) -> str:
 
 
 INCREMENT_WHERE = (
-    f"(_commit_timestamp >= {CURSOR} OR {CURSOR} IS NULL) AND _commit_timestamp < {RUN_TS} "
+    f"(_commit_timestamp >= {CURSOR} OR {CURSOR} IS NULL) "
     f"AND _change_type IN {UPSERT_TYPES} AND _CustomerID IS NOT NULL"
 )
 
+# Runs at each midnight see only the commits before it.
+DAILY_RUNS_WHERE = f"{INCREMENT_WHERE} AND _commit_timestamp < {RUN_TS}"
+
 LINEAGE_VALUES = {
     "meta_original_source": "'kafka'",
     "meta_source_table": "'raw_customer_table'",

@@ -336,18 +336,22 @@ def rewrite_partitions(
     values: list,
     build,
     staging: str,
+    *,
+    check_pending: bool = True,
 ) -> None:
     """Rewrite the partitions ``values`` of a table partitioned by one column.
 
     ``build`` receives the current rows of those partitions (a pruned scan) and returns their
     new rows. The new rows are written to ``staging`` first - a durable copy, journalled
     beside the table - and then published with a dynamic partition overwrite; other
-    partitions keep their files. A publish that an earlier run left unfinished is finished first. Parquet cannot swap many partitions atomically, so a publish
-    cut short is finished from the staged copy by :func:`finish_pending_publishes`.
+    partitions keep their files. Parquet cannot swap many partitions atomically, so a publish
+    cut short is finished from the staged copy by :func:`finish_pending_publishes`, which runs
+    first unless the caller has just run it (``check_pending=False``).
     """
     if len(spec.partition_by) != 1:
         raise ValueError("rewrite_partitions needs a table partitioned by one column")
-    finish_pending_publishes(spark, spec)
+    if check_pending:
+        finish_pending_publishes(spark, spec)
     part = spec.partition_by[0]
     current = read(spark, spec).where(F.col(quote(part)).isin(list(values)))
     conform(build(current), spec).write.mode("overwrite").parquet(staging)

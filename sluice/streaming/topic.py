@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluice import schemas
 from sluice.functions.names import col
-from sluice.operators.lineage import run_date, with_lineage, with_run_date
+from sluice.operators.lineage import with_lineage, with_run_date
 from sluice.plans import customer_load as load
 from sluice.sources import messages as msg
 from sluice.sources.xml import parallelism
@@ -218,9 +218,7 @@ def processed_upserter(spark: SparkSession, processed: TableSpec, run_ts: dt.dat
         if flat.isEmpty():
             return
         # Batch winners hold one row per customer by construction.
-        load.write_upsert(
-            spark, processed, flat, run_date(run_ts), f"{work}/processed_staging/{batch_id}", check_unique=False
-        )
+        load.write_upsert(spark, processed, flat, f"{work}/processed_staging/{batch_id}", check_unique=False)
 
     return upsert
 
