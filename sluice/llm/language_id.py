@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.training import bounded_sample
+from sluice.llm.training import bounded_samples
 from sluice.llm.words import U64, find_words, mix, scan_groups, span_hashes
 
 UNDETERMINED = "und"
@@ -266,15 +266,11 @@ def fit_language_model(
     The texts are chosen by a hash of ``key``. Only the word counts of this bounded sample
     reach the driver.
     """
-    rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    languages = sorted(r[0] for r in rows.select(lang).distinct().collect())
+    rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(key, text, lang)
+    languages, sample = bounded_samples(rows, key, lang, texts_per_language)
     pieces = vocabulary_pieces(model_file)
     if not languages:
         return LanguageModel((), pieces, np.zeros((len(pieces) + 1, 0)))
-    samples = [bounded_sample(rows.where(F.col(lang) == name), key, texts_per_language) for name in languages]
-    sample = samples[0]
-    for more in samples[1:]:
-        sample = sample.unionByName(more)
     table = PieceTable(pieces)
     chances = np.full((len(pieces) + 1, len(languages)), 1 / len(pieces))
     chances[-1] = 0

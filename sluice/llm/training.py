@@ -23,3 +23,14 @@ def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     if n <= most:
         return rows
     return rows.where(F.pmod(F.xxhash64(key, F.lit(11)), F.lit(_SLOTS)) < int(_SLOTS * most / n))
+
+
+def bounded_samples(rows: DataFrame, key: str, group: str, most: int) -> tuple[list, DataFrame]:
+    """The values of ``group``, and :func:`bounded_sample` of the rows of each, in two passes over all rows."""
+    sizes = sorted(map(tuple, rows.groupBy(group).count().collect()))
+    limits = [(name, _SLOTS if n <= most else int(_SLOTS * most / n)) for name, n in sizes]
+    # One row a group.
+    limit = rows.sparkSession.createDataFrame(limits, f"group_ {rows.schema[group].dataType.simpleString()}, limit_ int")
+    chosen = rows.join(F.broadcast(limit), F.col(group) == F.col("group_"))
+    chosen = chosen.where(F.pmod(F.xxhash64(key, F.lit(11)), F.lit(_SLOTS)) < F.col("limit_")).drop("group_", "limit_")
+    return [name for name, _ in sizes], chosen

@@ -13,8 +13,8 @@ import pyarrow as pa
 
 from sluice.llm.words import U64, Words, scan_groups, span_hashes
 
-# Distinct units remembered before the memory starts afresh (about 150 MB with their tokens).
-MOST_UNITS = 2_000_000
+# Distinct units remembered before the memory starts afresh (about 70 MB with their tokens).
+MOST_UNITS = 1_000_000
 
 
 def _table(values: bytes) -> np.ndarray:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 U64 = np.uint64
 # Bytes of text scanned at a time: bounds the memory of the temporary arrays.
-SCAN_BYTES = 2 << 20
+SCAN_BYTES = 1 << 20
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
