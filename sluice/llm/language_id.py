@@ -32,6 +32,8 @@ UNDETERMINED = "und"
 WORD_START = 0x20
 # Longer words are cut, which bounds the work for each.
 LONGEST_WORD = 40
+# Bytes of text whose distinct words are scored together: more of them share more words.
+WORDS_BYTES = 1 << 20
 # Words of a smaller chance are summed in logarithms: their products may be too small for a double.
 LEAST_CHANCE = 1e-280
 _STEP = U64(0x100000001B3)
@@ -103,7 +105,7 @@ def vocabulary_pieces(model_file: str) -> list[bytes]:
 
 def letter_words(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Groups of rows: first and last row, bytes, and row, start and end of each word."""
-    for first, last, data, offsets in scan_groups(pc.replace_substring_regex(pc.utf8_lower(texts), _SYMBOLS, " ")):
+    for first, last, data, offsets in scan_groups(pc.replace_substring_regex(pc.utf8_lower(texts), _SYMBOLS, " "), WORDS_BYTES):
         words = find_words(data, offsets, _BREAKS)
         size = words.end - words.start
         if len(size) and size.max() > LONGEST_WORD:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 U64 = np.uint64
 # Bytes of text scanned at a time: bounds the memory of the temporary arrays.
-SCAN_BYTES = 1 << 20
+SCAN_BYTES = 1 << 18
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -64,8 +64,8 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return out
 
 
-def scan_groups(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a string array into groups of rows of about ``SCAN_BYTES`` (a longer text alone).
+def scan_groups(texts: pa.Array, size: int = SCAN_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut a string array into groups of rows of about ``size`` bytes (a longer text alone).
 
     Yields ``(first row, last row + 1, bytes, row offsets into the bytes)``; a null is an
     empty text.
@@ -81,7 +81,7 @@ def scan_groups(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
     data = np.frombuffer(held, np.uint8) if held is not None and held.size else np.zeros(0, np.uint8)
     row = 0
     while row < len(texts):
-        last = int(np.searchsorted(offsets, offsets[row] + SCAN_BYTES, "right")) - 1
+        last = int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1
         last = min(len(texts), max(row + 1, last))
         yield row, last, data[offsets[row] : offsets[last]], offsets[row : last + 1] - offsets[row]
         row = last
