@@ -60,7 +60,8 @@ class _Walk:
         deeper = None if levels is None else levels - 1
         present = F.filter(held, lambda v: v.isNotNull())
         if isinstance(kind, T.MapType):
-            for key in self.keys.get(name) or self.keys_in(present):
+            given = self.keys.get(name)
+            for key in self.keys_in(present) if given is None else given:
                 entry = lambda m: F.try_element_at(m, F.lit(key))
                 self.visit(f"{name}->{key}", kind.valueType, entry(value), F.transform(present, entry), deeper)
         elif isinstance(kind, T.StructType):

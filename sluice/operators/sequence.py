@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.names import col
+from sluice.sources.tables import stage
 
 DEFAULT_CHUNK = 1 << 20
 
@@ -69,3 +70,20 @@ def with_running_max_before(
     joined = inner.join(carry, group + ["__chunk"], "left")
     best = F.greatest(F.col("__inner"), F.col("__carry"))
     return joined.select(*[col(c) for c in df.columns], best.alias("max_before"))
+
+
+def with_position(df: DataFrame, group: Sequence[str], order: Sequence[str], staging: str) -> DataFrame:
+    """Add ``position``: 0, 1, 2 and so on for the rows of a group in the given order.
+
+    Rows are sorted by range over all tasks and stored, so a group may be larger than a task; only
+    one row for each group and task is summed up in order. Group columns are never NULL.
+    """
+    keys = [col(c) for c in (*group, *order)]
+    placed = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("__at", F.monotonically_increasing_id())
+    # The high bits of these ids number the task, the low ones its rows.
+    placed = stage(df.sparkSession, placed, staging).withColumn("__task", F.shiftright("__at", 33))
+    runs = placed.groupBy(*map(col, group), "__task").agg(F.min("__at").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy(*map(col, group)).orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(*map(col, group), "__task", "__first", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    position = F.col("__before") + F.col("__at") - F.col("__first")
+    return placed.join(runs, [*group, "__task"]).select(*map(col, df.columns), position.alias("position"))

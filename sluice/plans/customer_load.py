@@ -225,6 +225,27 @@ def raw_to_processed_in_increments(spark: SparkSession, source_dir: str) -> Data
     return read(spark, spec)
 
 
+def load_from_version(
+    spark: SparkSession, feed: DataFrame, processed: TableSpec, control: TableSpec, version: int, run_ts: dt.datetime, work: str
+) -> list[str]:
+    """Load all changes from commit ``version`` on again, whatever the cursor says; return the touched Dates.
+
+    The cursor moves to the run time after the table is written. A second run changes nothing.
+    """
+    changes = feed.where(F.col("_commit_version") >= version)
+    source = stage(spark, prepare_increment(changes, run_ts), f"{work}/reprocess/{version}")
+    touched = write_upsert(spark, processed, source, f"{work}/reprocessed/{version}", check_unique=False)
+    ctl.advance_cursor(spark, control, "raw_customer_table", run_ts)
+    return touched
+
+
+def raw_table_reprocess_from_version(spark: SparkSession, source_dir: str, version: int = 720) -> DataFrame:
+    """Rebuild the processed table from commit 720 on, after a mistake in an earlier load, say."""
+    work, processed, control = _setup(spark, source_dir, "raw_table_reprocess_from_version")
+    load_from_version(spark, read_source(spark, source_dir, "raw_customer_feed"), processed, control, version, RUN_TS, work)
+    return read(spark, processed)
+
+
 # ---------------------------------------------------------------------------------------------
 # Reports on what an incremental run does, computed without writing anything.
 
@@ -341,6 +362,10 @@ RAW_TO_PROCESSED_IN_INCREMENTS_SQL = _q.upserted(
     "strftime(CAST(timezone('UTC', s.first_seen) AS DATE) + INTERVAL 1 DAY, '%Y-%m-%d')",
 )
 
+REPROCESS_FROM_VERSION_SQL = _q.upserted(
+    _q.latest_flat(f"_commit_version >= 720 AND _change_type IN {_q.UPSERT_TYPES} AND _CustomerID IS NOT NULL")
+)
+
 MERGE_UPSERT_SQL = _q.upserted(
     _q.latest_flat(f"_commit_version >= 2136 AND _change_type IN {_q.UPSERT_TYPES}")
 )

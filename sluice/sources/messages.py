@@ -12,12 +12,16 @@ The Kafka paths need the Kafka connector on the classpath and are not exercised
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice import schemas
 from sluice.functions.json import json_record, parse_whole_json, record_to_json
 from sluice.functions.names import col
+from sluice.operators.sequence import with_position, with_running_max_before
+from sluice.sources.tables import exists
 from sluice.sources.xml import CORRUPT, parse_record
 
 
@@ -83,8 +87,6 @@ def publish_folder(messages: DataFrame, folder: str, *, files: int | None = None
     if files is None or not {"partition", "offset", "timestamp"} <= set(messages.columns):
         (messages if files is None else messages.repartition(files)).write.mode("append").parquet(folder)
         return
-    from sluice.operators.sequence import with_running_max_before
-
     group = ["topic", "partition"] if "topic" in messages.columns else ["partition"]
     scanned = with_running_max_before(messages, group, "offset", "timestamp")
     reached = F.unix_micros(F.greatest(F.col("max_before"), F.col("timestamp")))
@@ -111,6 +113,23 @@ def publish_folder(messages: DataFrame, folder: str, *, files: int | None = None
         sliced.unpersist()
 
 
+def publish_numbered(messages: DataFrame, folder: str, order: Sequence[str], staging: str, *, sent: DataFrame | None = None) -> None:
+    """Append messages that have a ``partition``, with offsets that go on without gaps.
+
+    Messages of a partition follow each other in the given order. They go on after the last offset
+    of ``sent``, the messages the topic holds so far (by default those of the folder).
+    """
+    spark = messages.sparkSession
+    if sent is None:
+        sent = read_folder(spark, folder) if exists(spark, folder) else spark.createDataFrame([], schemas.MESSAGES)
+    # One row for each partition of the topic.
+    ends = sent.groupBy("partition").agg((F.max("offset") + 1).alias("__next"))
+    placed = with_position(messages, ["partition"], order, staging).join(F.broadcast(ends), "partition", "left")
+    numbered = placed.withColumn("offset", F.col("position") + F.coalesce("__next", F.lit(0)))
+    types = {f.name: f.dataType for f in schemas.MESSAGES.fields}
+    numbered.select([col(c).cast(t).alias(c) for c, t in types.items()]).write.mode("append").parquet(folder)
+
+
 def read_folder(spark: SparkSession, folder: str, schema=schemas.MESSAGES) -> DataFrame:
     """A message folder read as a batch."""
     return spark.read.schema(schema).parquet(folder)

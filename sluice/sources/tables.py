@@ -359,3 +359,25 @@ def rewrite_partitions(
     staged = TableSpec(spec.name + "_staging", spec.schema, staging)
     overwrite_partitions(read(spark, staged), spec, cluster=True)
     _journal(spark, spec, staging, "published")
+
+
+def erase_keys(spark: SparkSession, spec: TableSpec, keys: DataFrame, staging: str) -> list:
+    """Remove every row whose key columns equal a row of ``keys``, which holds these columns only.
+
+    Only the partitions that hold such rows are rewritten; their values are returned. A partition
+    that loses all of its rows is overwritten with no rows, as a dynamic overwrite would skip it.
+    """
+    part = spec.partition_by[0]
+    finish_pending_publishes(spark, spec)
+    held = read(spark, spec).join(keys, keys.columns, "left_semi").select(quote(part)).distinct()
+    values = sorted(r[0] for r in held.collect())
+    if not values:
+        return values
+    without = lambda current: current.join(keys, keys.columns, "left_anti")
+    rewrite_partitions(spark, spec, values, without, staging, check_pending=False)
+    left = {r[0] for r in spark.read.schema(spec.schema).parquet(staging).select(quote(part)).distinct().collect()}
+    rest = T.StructType([f for f in spec.schema.fields if f.name != part])
+    for value in values:
+        if value not in left:
+            spark.createDataFrame([], rest).write.mode("overwrite").parquet(f"{spec.location}/{part}={value}")
+    return values

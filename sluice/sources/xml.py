@@ -1,7 +1,7 @@
 """XML customer records: split landed files into records, parse and validate each on its own.
 
 A landed file is a row ``(path, body, ...)`` - from a table of landed files, or from
-:func:`read_files`, which reads files whole. Records are found by their start tag, so a
+:func:`read_files`, which reads files whole; :func:`read_records` reads large files by many tasks. Records are found by their start tag, so a
 record is each ``<Customer`` element whatever encloses it (``Root/Customers`` or nothing), and
 an ill-formed record cannot swallow its neighbours. Each record is parsed with ``from_xml``
 against a declared schema - no inference pass - and, when an XSD is given, validated against
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,6 +60,49 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_records(spark: SparkSession, path: str, row_tag: str = "Customer") -> DataFrame:
+    """The records of all files under ``path``, as ``(path, position, record)``, like :func:`split_records`.
+
+    Even one large file is read by many tasks: the record's end tag serves as line separator, by which
+    Spark cuts a file into blocks. Start tags are counted within each block, and sums over the
+    blocks of a file turn these counts into positions. Files must not be compressed.
+    """
+    end = f"</{row_tag}>"
+    chunks = spark.read.text(path, lineSep=end).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_size").alias("size"),
+        F.monotonically_increasing_id().alias("at"),
+        F.regexp_count("value", F.lit(f"<{row_tag}[\\s/>]")).alias("starts"),
+        "value",
+    )
+    length = F.octet_length("value") + len(end)
+    blocks = chunks.groupBy("path", "block").agg(F.sum("starts").alias("n"), F.sum(length).alias("bytes"))
+    in_file = Window.partitionBy("path")
+    earlier = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(
+        "path", "block",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+        (F.col("block") == F.max("block").over(in_file)).alias("last"),
+        F.sum("bytes").over(in_file).alias("bytes"),
+    )
+    # A block is no larger than a split of a file, so its rows fit a task.
+    in_block = Window.partitionBy("path", "block").orderBy("at")
+    placed = chunks.select(
+        "*",
+        F.sum("starts").over(in_block.rowsBetween(Window.unboundedPreceding, 0)).alias("upto"),
+        F.lead("at").over(in_block).isNull().alias("ends_block"),
+    ).join(blocks, ["path", "block"])
+    # Only the last text of a file may lack its end tag; then the tags counted are longer than the file.
+    cut_off = F.col("last") & F.col("ends_block") & (F.col("bytes") > F.col("size"))
+    pieces = F.split(F.concat(F.lit("\n"), "value"), f"(?=<{row_tag}[\\s/>])")
+    found = placed.where("starts > 0").select(
+        "path", (F.col("before") + F.col("upto") - F.col("starts")).alias("first"), "starts", cut_off.alias("cut_off"), F.posexplode(pieces).alias("k", "piece"))
+    whole = (F.col("k") == F.col("starts")) & ~F.col("cut_off")
+    return found.where("k > 0").select(
+        "path", (F.col("first") + F.col("k")).cast("int").alias("position"), F.when(whole, F.concat("piece", F.lit(end))).otherwise(F.col("piece")).alias("record"))
+
+
 def split_records(
     files: DataFrame,
     body: str = "body",
@@ -171,8 +214,7 @@ def read_xml(
     layout by default), with ``valid`` and ``_corrupt_record``; without it well-formed records
     are read with ``schema`` (every leaf as text by default).
     """
-    files = read_files(spark, path)
-    records = split_records(files, row_tag=row_tag, spread=record_partitions(spark, files))
+    records = read_records(spark, path, row_tag)
     if xsd is not None:
         return validate_records(records, ship_xsd(spark, xsd), schema=schema or schemas.RAW)
     return scan_records(records, schema=schema or schemas.XML_SCAN)

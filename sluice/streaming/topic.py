@@ -9,6 +9,7 @@ upserts that converge to the same rows - so a restart neither loses nor repeats
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from sluice.sources.tables import (
     TableSpec,
     append_commit,
     conform,
+    create,
     overwrite_partitions,
     read,
     rewrite_partitions,
@@ -58,7 +60,11 @@ HOURLY = schemas._struct(
     ("messages", schemas.L),
     ("invalid", schemas.L),
     ("batch_id", schemas.L),
+    ("latest_event", T.TimestampType()),
+    ("slot", T.IntegerType()),
 )
+# How far the watermark stays behind the latest event time.
+WATERMARK_HOURS = 72
 
 
 def message_quarantine_spec(location: str) -> TableSpec:
@@ -69,8 +75,25 @@ def latest_spec(location: str) -> TableSpec:
     return TableSpec("customer_latest", LATEST, location, ("bucket",))
 
 
-def hourly_spec(location: str) -> TableSpec:
-    return TableSpec("hourly_message_counts", HOURLY, location, ("batch_id",))
+@dataclass(frozen=True)
+class HourlyCounts:
+    """Counts of hours that are still open (the state), and of hours that the watermark has passed.
+
+    Each batch writes the open hours into one of two slots in turn, so the state stays as small as
+    the watermark is wide and the slot of the batch before is still there for a replay.
+    """
+
+    open: TableSpec
+    closed: TableSpec
+
+
+def create_hourly(spark: SparkSession, location: str) -> HourlyCounts:
+    """Create the two tables of the hourly counts under ``location``."""
+    closed = T.StructType([f for f in HOURLY.fields if f.name not in ("latest_event", "slot")])
+    return HourlyCounts(
+        create(spark, TableSpec("hourly_open_counts", HOURLY, f"{location}/open", ("slot",))),
+        create(spark, TableSpec("hourly_closed_counts", closed, f"{location}/closed", ("batch_id",))),
+    )
 
 
 def _spread(spark: SparkSession, batch: DataFrame) -> DataFrame:
@@ -231,28 +254,38 @@ def hourly_counts(
     spark: SparkSession,
     stream: DataFrame,
     xsd_name: str,
-    table: TableSpec,
+    table: HourlyCounts,
     checkpoint: str,
 ) -> StreamingQuery:
     """Count messages and invalid payloads per event-time hour, however late they arrive.
 
-    Every batch writes its own counts as one partition, which a replay of the batch overwrites;
-    :func:`hourly_totals` adds them up. No state is kept, so no message is too late to count.
+    Hours stay open until the watermark, 72 hours behind the latest event time, has passed them;
+    then their counts are appended to the closed ones. Messages that come later still are appended
+    as counts of their own, which :func:`hourly_totals` adds up. A replayed batch starts from the
+    state of the batch before and overwrites what its first attempt wrote.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = msg.decode(_spread(spark, batch), xsd_name, keep=("timestamp", "value"))
-        counts = decoded.groupBy(F.window("timestamp", "1 hour")).agg(
-            F.count(F.lit(1)).alias("messages"), F.count_if(F.col("format") == "invalid").alias("invalid")
-        )
-        rows = counts.select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "messages",
-            "invalid",
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-        )
-        overwrite_partitions(rows, table)
+        counts = decoded.groupBy(F.window("timestamp", "1 hour").alias("w")).agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if(F.col("format") == "invalid").alias("invalid"),
+            F.max("timestamp").alias("latest_event"),
+        ).select("w.start", "w.end", "messages", "invalid", "latest_event")
+        before = read(spark, table.open).where((F.col("slot") == (batch_id + 1) % 2) & (F.col("batch_id") < batch_id))
+        held = before.select("window_start", "window_end", "messages", "invalid", "latest_event")
+        merged = held.union(counts).groupBy("window_start", "window_end").agg(
+            F.sum("messages").alias("messages"), F.sum("invalid").alias("invalid"), F.max("latest_event").alias("latest_event")
+        ).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+        try:
+            latest = merged.agg(F.max("latest_event")).first()[0]
+            if latest is None:
+                return
+            is_open = F.col("window_end") > F.lit(latest) - F.expr(f"INTERVAL {WATERMARK_HOURS} HOURS")
+            overwrite_partitions(merged.where(~is_open).drop("latest_event"), table.closed)
+            overwrite_partitions(merged.where(is_open).withColumn("slot", F.lit(batch_id % 2)), table.open)
+        finally:
+            merged.unpersist()
 
     return (
         stream.writeStream.foreachBatch(write_batch)
@@ -262,8 +295,13 @@ def hourly_counts(
     )
 
 
-def hourly_totals(spark: SparkSession, table: TableSpec) -> DataFrame:
-    """Messages and invalid payloads of each hour over all batches."""
-    return read(spark, table).groupBy("window_start", "window_end").agg(
+def hourly_totals(spark: SparkSession, table: HourlyCounts) -> DataFrame:
+    """Messages and invalid payloads of each hour, open or closed, up to the last finished batch."""
+    held = read(spark, table.open)
+    last = held.agg(F.max("batch_id")).first()[0]
+    columns = ["window_start", "window_end", "messages", "invalid"]
+    rows = held.where(F.col("batch_id") == last).select(columns).union(
+        read(spark, table.closed).where(F.col("batch_id") <= last).select(columns))
+    return rows.groupBy("window_start", "window_end").agg(
         F.sum("messages").alias("messages"), F.sum("invalid").alias("invalid")
     )
