@@ -50,10 +50,10 @@ def header_map(headers: Column) -> Column:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Every revisit with the response it stands for.
 
-    ``records``: ``record_id`` (unique string), ``kind`` (``response`` or ``revisit``), ``url``,
+    ``records``: ``record_id`` (string), ``kind`` (``response`` or ``revisit``), ``url``,
     ``captured_at``, ``headers`` (text block) and ``payload``. Returns ``record_id``, ``url``,
     ``captured_at``, ``status`` (``resolved``, ``changed`` or ``unmatched``), ``refers_to``,
-    ``headers`` (merged map) and ``payload``.
+    ``headers`` (merged map) and ``payload``. A record delivered several times gives one result.
     """
     captures = records.where(F.col("kind").isin("response", "revisit")).select(
         "record_id", "kind", "url", "captured_at", canonical_url(F.col("url")).alias("page"), F.to_date("captured_at").alias("day"))
@@ -70,10 +70,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         .where("kind = 'revisit'")
         .join(carried, ["page", "day"], "left")
         .select("record_id", F.coalesce("same_day", "carried")["record_id"].alias("candidate"))
+        .dropDuplicates(["record_id"])
     )
     stored = records.where("kind = 'response'").select(
         F.col("record_id").alias("candidate"), F.col("headers").alias("stored_headers"), F.col("payload").alias("stored_payload"))
-    revisits = records.where("kind = 'revisit'").select("record_id", "url", "captured_at", header_map(F.col("headers")).alias("own"))
+    # The join deals these rows by the same key.
+    stored = stored.dropDuplicates(["candidate"])
+    revisits = records.where("kind = 'revisit'").select("record_id", "url", "captured_at", "headers").dropDuplicates(["record_id", "url", "captured_at"])
+    revisits = revisits.withColumn("own", header_map(F.col("headers"))).drop("headers")
     joined = revisits.join(found, "record_id", "left").join(stored, "candidate", "left").withColumn("old", header_map(F.col("stored_headers")))
     tag = lambda headers: F.regexp_replace(F.col(headers)["etag"], "^W/", "")
     differs = F.coalesce(tag("own") != tag("old"), F.col("own")["last-modified"] != F.col("old")["last-modified"], F.lit(False))

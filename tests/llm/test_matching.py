@@ -131,6 +131,8 @@ def test_revisits_take_the_latest_earlier_response(spark):
         ("h", "revisit", None, None, "junk", None),
     ]
     df = spark.createDataFrame(rows, "record_id string, kind string, url string, captured_at timestamp, headers string, payload string")
+    # Archives deliver some records twice.
+    assert sorted(r.record_id for r in resolve_revisits(df.union(df)).collect()) == sorted(r.record_id for r in resolve_revisits(df).collect())
     got = {r.record_id: r for r in resolve_revisits(df).collect()}
     assert {k: (r.status, r.refers_to, r.payload) for k, r in got.items()} == {
         "c": ("resolved", "a", "one"), "d": ("resolved", "b", "two"), "e": ("changed", None, None),
