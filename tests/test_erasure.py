@@ -41,4 +41,4 @@ def test_offsets_go_on_without_gaps(spark, tmp_path):
 
 def test_no_keys_given_for_a_map_means_no_columns(spark):
     rows = spark.sql("SELECT 1 AS id, map('a', 1) AS m")
-    assert flatten(rows, map_keys={"m": []}).columns == ["id"]
+    assert flatten(rows, map_keys_by_column={"m": []}).columns == ["id"]
