@@ -12,8 +12,9 @@ window is known without replaying the rounds before. Each task therefore places
 it holds on its own, as if the deficits had been handed from window to window and from partition
 to partition, and no token crosses the network.
 
-Of many sources the largest ones are queues of their own and the others form groups; a group's
-tokens are mixed in the same way, and the group is one queue. So every source keeps its share.
+Sources whose share fills a segment or more of each window are queues of their own. The others form
+groups that do so together; a group's tokens are mixed in the same way, and the group is one queue.
+So a window holds small sources in turn, and never too many of them at once, however many there are.
 The driver and each task hold the name and length of every source, and nothing else that grows.
 
 Defined results: a null text is a document of one id, the end mark. Sources that are null or
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 from sluice.llm.token_tables import encode_documents, write_encoded
 from sluice.session import work_dir
 
-# Queues that one round-robin serves; of more sources, half of the places go to groups.
+# Queues that one round-robin serves at most.
 QUEUES = 512
 # Steps of the golden ratio spread the queues' first credits evenly, however many there are.
 _GOLDEN = (5**0.5 - 1) / 2
@@ -112,12 +113,20 @@ class RoundRobin:
 
 
 class Mixture:
-    """The stream of any number of sources, given in descending order of their tokens."""
+    """The stream of any number of sources, given in descending order of their target shares."""
 
     def __init__(self, tokens: np.ndarray, share: np.ndarray, window: int, segment: int, queues: int = QUEUES):
-        self._own = len(tokens) if len(tokens) <= queues else queues // 2
-        self._groups = 0 if self._own == len(tokens) else queues - self._own
-        members = [slice(self._own + g, None, self._groups) for g in range(self._groups)]
+        segments = share * (window / segment)
+        self._own = min(int((segments >= 1).sum()), queues // 2)
+        rest = segments[self._own :]
+        room = min(max(int(rest.sum()), 1 if self._own else 2), queues - self._own)
+        if len(rest) <= room:
+            self._own, rest = len(tokens), rest[:0]
+        # Sources of like shares form a group, and groups have like shares.
+        upto = np.cumsum(rest)
+        number = ((upto - rest / 2) * (room / upto[-1])).astype(np.int64) if len(rest) else rest
+        self._first = self._own + np.unique(number, return_index=True)[1]
+        members = [slice(a, b) for a, b in zip(self._first, [*self._first[1:], len(tokens)])]
         self._inner = [Mixture(tokens[m], share[m] / share[m].sum(), window, segment, queues) for m in members]
         sums = lambda values: np.concatenate([values[: self._own], np.array([values[m].sum() for m in members], values.dtype)])
         self._robin = RoundRobin(sums(tokens), sums(share), window, segment)
@@ -126,13 +135,13 @@ class Mixture:
     def spread(self, source: np.ndarray, position: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
         """As :meth:`RoundRobin.spread`, for documents at a position of their source."""
         doc, start = np.arange(len(source)), np.zeros(len(source), np.int64)
-        if self._groups and (source >= self._own).any():
+        if (source >= self._own).any():
             alone = np.flatnonzero(source < self._own)
             found = [(alone, start[alone], size[alone], position[alone], source[alone])]
-            member, group = np.divmod(source - self._own, self._groups)
+            group = np.searchsorted(self._first, source, "right") - 1
             for g in np.unique(group[source >= self._own]).tolist():
-                at = np.flatnonzero((source >= self._own) & (group == g))
-                own, begin, length, place = self._inner[g].spread(member[at], position[at], size[at])
+                at = np.flatnonzero(group == g)
+                own, begin, length, place = self._inner[g].spread(source[at] - self._first[g], position[at], size[at])
                 found.append((at[own], begin, length, place, np.full(len(own), self._own + g)))
             doc, start, size, position, source = (np.concatenate(x) for x in zip(*found, strict=True))
             order = np.lexsort([start, doc])
@@ -194,6 +203,8 @@ def pack_documents(
         if (target <= 0).any():
             raise ValueError("target shares must be positive")
         target = target / target.sum()
+    order = np.argsort(-target, kind="stable")
+    names, tokens, target = [names[i] for i in order], tokens[order], target[order]
     mixture = Mixture(tokens, target, window, segment)
 
     queues = spark.createDataFrame(list(zip(names, range(len(names)), strict=True)), "source string, queue int")
