@@ -153,7 +153,8 @@ def run_load(
 # Jobs over the input tables.
 
 
-def _setup(spark: SparkSession, source_dir: str, name: str, *, with_target: bool = True, with_control: bool = True):
+def customer_tables(spark: SparkSession, source_dir: str, name: str, *, with_target: bool = True, with_control: bool = True):
+    """A run's work folder and its own processed and control tables, filled from the inputs."""
     work = work_dir(spark, name)
     processed = processed_spec(f"{work}/processed_customer")
     control = ctl.control_spec(f"{work}/etl_control")
@@ -168,7 +169,7 @@ def _setup(spark: SparkSession, source_dir: str, name: str, *, with_target: bool
 
 def raw_to_processed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Incremental load of processed_customer from raw_customer_feed at the stored cursor."""
-    work, processed, control = _setup(spark, source_dir, "raw_to_processed")
+    work, processed, control = customer_tables(spark, source_dir, "raw_to_processed")
     feed = read_source(spark, source_dir, "raw_customer_feed")
     run_load(spark, feed, processed, control, RUN_TS, work)
     return read(spark, processed)
@@ -176,7 +177,7 @@ def raw_to_processed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def raw_to_processed_first_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """First load with no cursor and an empty target: the whole feed, one row per customer."""
-    work, processed, control = _setup(
+    work, processed, control = customer_tables(
         spark, source_dir, "raw_to_processed_first_run", with_target=False, with_control=False
     )
     feed = read_source(spark, source_dir, "raw_customer_feed")
@@ -186,7 +187,7 @@ def raw_to_processed_first_run(spark: SparkSession, source_dir: str) -> DataFram
 
 def raw_to_processed_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """A run stopped after the table write and before the cursor write, then run again."""
-    work, processed, control = _setup(spark, source_dir, "raw_to_processed_replay")
+    work, processed, control = customer_tables(spark, source_dir, "raw_to_processed_replay")
     feed = read_source(spark, source_dir, "raw_customer_feed")
     first = run_load(spark, feed, processed, control, RUN_TS, work, stop_before_cursor=True)
     assert not first.get("cursor_written")
@@ -214,7 +215,7 @@ def raw_to_processed_in_increments(spark: SparkSession, source_dir: str) -> Data
 
     Every run appends its changes; they are folded into the table once, after the last run.
     """
-    work, spec, control = _setup(spark, source_dir, "raw_to_processed_in_increments")
+    work, spec, control = customer_tables(spark, source_dir, "raw_to_processed_in_increments")
     processed = KeyedTable(spec, (KEY,), tuple(schemas.BUSINESS_COLUMNS)).create(spark)
     feed = read_source(spark, source_dir, "raw_customer_feed")
     day = dt.datetime(2026, 2, 16, tzinfo=UTC)
@@ -241,7 +242,7 @@ def load_from_version(
 
 def raw_table_reprocess_from_version(spark: SparkSession, source_dir: str, version: int = 720) -> DataFrame:
     """Rebuild the processed table from commit 720 on, after a mistake in an earlier load, say."""
-    work, processed, control = _setup(spark, source_dir, "raw_table_reprocess_from_version")
+    work, processed, control = customer_tables(spark, source_dir, "raw_table_reprocess_from_version")
     load_from_version(spark, read_source(spark, source_dir, "raw_customer_feed"), processed, control, version, RUN_TS, work)
     return read(spark, processed)
 
@@ -260,7 +261,7 @@ def increment_source(spark: SparkSession, source_dir: str, run_ts: dt.datetime =
 
 def merge_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert the latest rows of commits >= 2136 into processed_customer, writing touched Dates."""
-    work, processed, _ = _setup(spark, source_dir, "merge_upsert", with_control=False)
+    work, processed, _ = customer_tables(spark, source_dir, "merge_upsert", with_control=False)
     feed = read_source(spark, source_dir, "raw_customer_feed").where(F.col("_commit_version") >= 2136)
     latest = latest_by_key(feed.where(F.col("_change_type").isin(*schemas.UPSERT_CHANGE_TYPES)), [KEY])
     src = to_flat(latest)

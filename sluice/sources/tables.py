@@ -361,23 +361,64 @@ def rewrite_partitions(
     _journal(spark, spec, staging, "published")
 
 
-def erase_keys(spark: SparkSession, spec: TableSpec, keys: DataFrame, staging: str) -> list:
-    """Remove every row whose key columns equal a row of ``keys``, which holds these columns only.
+def _rewrite_or_empty(spark: SparkSession, spec: TableSpec, values: list, build, staging: str) -> None:
+    """As :func:`rewrite_partitions`, for a ``build`` that may leave a partition without rows.
 
-    Only the partitions that hold such rows are rewritten; their values are returned. A partition
-    that loses all of its rows is overwritten with no rows, as a dynamic overwrite would skip it.
+    A dynamic overwrite would skip such a partition, so it is overwritten with no rows.
     """
     part = spec.partition_by[0]
-    finish_pending_publishes(spark, spec)
-    held = read(spark, spec).join(keys, keys.columns, "left_semi").select(quote(part)).distinct()
-    values = sorted(r[0] for r in held.collect())
-    if not values:
-        return values
-    without = lambda current: current.join(keys, keys.columns, "left_anti")
-    rewrite_partitions(spark, spec, values, without, staging, check_pending=False)
+    rewrite_partitions(spark, spec, values, build, staging, check_pending=False)
     left = {r[0] for r in spark.read.schema(spec.schema).parquet(staging).select(quote(part)).distinct().collect()}
     rest = T.StructType([f for f in spec.schema.fields if f.name != part])
     for value in values:
         if value not in left:
             spark.createDataFrame([], rest).write.mode("overwrite").parquet(f"{spec.location}/{part}={value}")
+
+
+def erase_keys(spark: SparkSession, spec: TableSpec, keys: DataFrame, staging: str, *, instead: DataFrame | None = None) -> list:
+    """Remove every row whose key columns equal a row of ``keys``, which holds these columns only.
+
+    ``instead`` gives rows to put in their place. Only the partitions that hold such rows are
+    rewritten; their values are returned.
+    """
+    part = spec.partition_by[0]
+    finish_pending_publishes(spark, spec)
+    held = read(spark, spec).join(keys, keys.columns, "left_semi").select(quote(part))
+    if instead is not None:
+        held = held.union(instead.select(quote(part)))
+    values = sorted(r[0] for r in held.distinct().collect())
+    if not values:
+        return values
+
+    def build(current: DataFrame) -> DataFrame:
+        rest = current.join(keys, keys.columns, "left_anti")
+        return rest if instead is None else rest.unionByName(instead)
+
+    _rewrite_or_empty(spark, spec, values, build, staging)
+    return values
+
+
+SET_ASIDE = "_set_aside_by"
+
+
+def aside_spec(spec: TableSpec, location: str) -> TableSpec:
+    """A table for rows taken out of ``spec``, partitioned by the name of what took them out."""
+    fields = [*spec.schema.fields, T.StructField(SET_ASIDE, T.StringType())]
+    return TableSpec(spec.name + "_set_aside", T.StructType(fields), location, (SET_ASIDE,))
+
+
+def set_aside(spark: SparkSession, spec: TableSpec, leaves, aside: TableSpec, name: str, staging: str) -> list:
+    """Move rows of a partitioned table to the table ``aside``; return the partitions that lost rows.
+
+    ``leaves`` takes rows of the table and returns them with a boolean column ``leaves``, never NULL.
+    The rows are stored under ``name`` before they leave. A run cut short is simply done again:
+    either it finds all rows in the table still, or the rewrite is finished and nothing is left to move.
+    """
+    part = spec.partition_by[0]
+    finish_pending_publishes(spark, spec)
+    leaving = leaves(read(spark, spec)).where("leaves").drop("leaves")
+    values = sorted(r[0] for r in leaving.select(quote(part)).distinct().collect())
+    if values:
+        overwrite_partitions(leaving.withColumn(SET_ASIDE, F.lit(name)), aside)
+        _rewrite_or_empty(spark, spec, values, lambda current: leaves(current).where("NOT leaves").drop("leaves"), staging)
     return values
