@@ -39,6 +39,8 @@ from sluice.sources.tables import stage
 
 # Members of a block: a task compares two blocks at a time.
 BLOCK = 1024
+# Up to so many members of a leader are compared in one task, whatever their positions.
+FEW = 256
 # One more part is left out for so many parts that can differ.
 SPARE = 8
 # A list of ids is sent to every task only up to this size (16 MB); beyond it, rows are shuffled.
@@ -188,7 +190,7 @@ def _shingle_array(text: str, width: int) -> Column:
 def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each member's difference from its leader: positions it lacks, hashes it adds."""
     for batch in batches:
-        leader, member, led, own = (batch.column(i) for i in range(4))
+        leader, member, meets, led, own = (batch.column(i) for i in range(5))
         rows = []
         for i in range(len(batch)):
             a, b = led[i].values.to_numpy(), own[i].values.to_numpy()
@@ -198,9 +200,9 @@ def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lacks[at[common]] = False
             rows.append((len(a), len(b), np.flatnonzero(lacks).astype(np.int32), b[~common]))
         yield pa.RecordBatch.from_arrays(
-            [leader, member, *(pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
+            [leader, member, meets, *(pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
                 (pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64()))))],
-            names=["leader", "member", "n_leader", "n", "lacks", "adds"])
+            names=["leader", "member", "meets", "n_leader", "n", "lacks", "adds"])
 
 
 def _incidence(values: list[np.ndarray], columns: np.ndarray) -> np.ndarray:
@@ -273,11 +275,15 @@ def compare_members(group: pd.DataFrame, similarity: Similarity) -> pd.DataFrame
 
 def _member_links(differences: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between members of the same leader, one task a pair of blocks."""
+    # A leader with one member, or with links to all, has nothing left to compare.
+    several = differences.where("meets").groupBy("leader").agg(F.count("*").alias("members"), F.count_if(~F.col("linked")).alias("apart"))
+    several = several.where("members > 1 AND apart > 0").select("leader", "members")
     distance = 1 - (F.col("n_leader") - F.size("lacks")) / (F.col("n") + F.size("lacks"))
     # Positions in steps of the farthest that linked sets can lie apart: links stay within
     # neighbouring steps, so all other pairs of blocks are skipped.
     step = F.floor(distance / (1 - similarity.percent / 100 + 1e-9)).cast("int")
-    placed = differences.withColumn("step", step)
+    step = F.when(F.col("members") <= FEW, 0).otherwise(step)
+    placed = differences.where("meets").join(several, "leader").withColumn("step", step)
     sizes = placed.groupBy("leader", "step").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     # Blocks of one leader's neighbouring steps, numbered step by step.
     around = sizes.groupBy("leader").agg(
@@ -294,11 +300,8 @@ def _member_links(differences: DataFrame, similarity: Similarity) -> DataFrame:
         F.transform(upto(above), lambda k: pair(s, number, s + 1, k)),
         F.transform(upto(below), lambda k: pair(s - 1, k, s, number)),
     )
-    # A leader with one member, or with links to all, has nothing left to compare.
-    several = differences.groupBy("leader").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("apart"))
-    several = several.where("n > 1 AND apart > 0").select("leader")
     dealt = (
-        placed.join(around, "leader").join(several, "leader", "left_semi")
+        placed.join(around, "leader")
         .withColumn("block", (s.cast("bigint") * 1_000_000 + number))
         .select("leader", "member", "n_leader", "n", "lacks", "adds", "linked", "block", F.explode(pairs).alias("pair"))
     )
@@ -329,16 +332,18 @@ def similarity_classes(documents: DataFrame, similarity: Similarity, *, key: str
     # Equal sets: the least document stands for them, so copies cost nothing from here on.
     copies = stage(spark, sketches.where("n > 0").groupBy("n", "low", "high").agg(F.min("id").alias("first")), f"{folder}/copies")
     parts = _texts_of(source, copies.select(F.col("first").alias("id"))).select("id", F.explode(_list_keys("text", similarity)).alias("part"))
-    # The least member of each index list leads it.
-    led = parts.withColumn("leader", F.min("id").over(Window.partitionBy("part"))).where("id != leader")
-    pairs = stage(spark, led.select("leader", F.col("id").alias("member")).distinct(), f"{folder}/pairs")
+    # The least member of each index list leads it. A member that is alone with its leader in all their
+    # lists meets no other member there, so the two are compared and that is all.
+    lists = Window.partitionBy("part")
+    led = parts.select("id", F.min("id").over(lists).alias("leader"), (F.count("*").over(lists) > 2).alias("meets")).where("id != leader")
+    pairs = stage(spark, led.groupBy("leader", F.col("id").alias("member")).agg(F.max("meets").alias("meets")), f"{folder}/pairs")
 
     def sets(role: str, shingles: str) -> DataFrame:
         texts = _texts_of(source, pairs.select(F.col(role).alias("id")).distinct())
         return texts.select(F.col("id").alias(role), _shingle_array("text", similarity.width).alias(shingles))
 
-    both = pairs.join(sets("member", "own"), "member").join(sets("leader", "led"), "leader").select("leader", "member", "led", "own")
-    found = both.mapInArrow(_differences, "leader bigint, member bigint, n_leader bigint, n bigint, lacks array<int>, adds array<bigint>")
+    both = pairs.join(sets("member", "own"), "member").join(sets("leader", "led"), "leader").select("leader", "member", "meets", "led", "own")
+    found = both.mapInArrow(_differences, "leader bigint, member bigint, meets boolean, n_leader bigint, n bigint, lacks array<int>, adds array<bigint>")
     common = F.col("n_leader") - F.size("lacks")
     differences = stage(
         spark, found.withColumn("linked", similarity.links(common, F.col("n_leader"), F.col("n"))), f"{folder}/differences")

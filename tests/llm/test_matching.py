@@ -39,6 +39,7 @@ def classes(rows, width, percent):
 @pytest.mark.parametrize(("width", "percent", "block"), [(3, 90, 1024), (5, 80, 5)])
 def test_classes_equal_all_pairs(spark, monkeypatch, width, percent, block):
     monkeypatch.setattr(shingle_join, "BLOCK", block)
+    monkeypatch.setattr(shingle_join, "FEW", block)
     random.seed(width)
     bases = [[f"w{random.randint(0, 200)}" for _ in range(size)] for size in (8, 15, 40, 40, 120)]
     rows = [(-3, None), (-2, ""), (-1, " \n"), (1000, "One two"), (1001, "one TWO")]
