@@ -79,8 +79,11 @@ def prepare_increment(
 
     ``tie_break`` orders rows of one commit before the business values do.
     """
-    latest = latest_by_key(upsertable(changes, KEY), [KEY], tie_break=tie_break)
-    flat = to_flat(latest)
+    return new_processed_rows(to_flat(latest_by_key(upsertable(changes, KEY), [KEY], tie_break=tie_break)), run_ts, labels)
+
+
+def new_processed_rows(flat: DataFrame, run_ts: dt.datetime, labels: LoadLabels = LoadLabels()) -> DataFrame:
+    """Flat customers with the lineage and run date that they get if they are new to the processed table."""
     flat = with_lineage(
         flat,
         run_ts=run_ts,

@@ -157,17 +157,31 @@ PROFILE = RecordType(
 )
 
 
+def _escaped(value: Column, signs: dict[str, str]) -> Column:
+    text = value.cast("string")
+    for sign, entity in signs.items():
+        text = F.replace(text, F.lit(sign), F.lit(entity))
+    return text
+
+
 def element(tag: str, value: Column) -> Column:
     """An XML element with a text, or no text at all where the value is NULL.
 
     A carriage return is written as a reference, as a parser would turn it into a line feed.
     """
-    text = value.cast("string")
-    for sign, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;")):
-        text = F.replace(text, F.lit(sign), F.lit(entity))
+    text = _escaped(value, {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"})
     return F.coalesce(F.concat(F.lit(f"<{tag}>"), text, F.lit(f"</{tag}>")), F.lit(""))
 
 
+def attribute(name: str, value: Column) -> Column:
+    """An XML attribute after a space, or no text where the value is NULL.
+
+    A parser would turn any white space but a plain space into one, so it is written as references.
+    """
+    text = _escaped(value, {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\t": "&#9;", "\n": "&#10;", "\r": "&#13;"})
+    return F.coalesce(F.concat(F.lit(f' {name}="'), text, F.lit('"')), F.lit(""))
+
+
 def profile_xml(profiles: DataFrame) -> DataFrame:
     """Each profile as the text of one ``Profile`` record."""
     phone = lambda p: F.concat(F.lit("<Phone>"), element("Type", p["type"]), element("Number", p["number"]), F.lit("</Phone>"))

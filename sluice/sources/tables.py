@@ -361,7 +361,7 @@ def rewrite_partitions(
     _journal(spark, spec, staging, "published")
 
 
-def _rewrite_or_empty(spark: SparkSession, spec: TableSpec, values: list, build, staging: str) -> None:
+def rewrite_or_empty(spark: SparkSession, spec: TableSpec, values: list, build, staging: str) -> None:
     """As :func:`rewrite_partitions`, for a ``build`` that may leave a partition without rows.
 
     A dynamic overwrite would skip such a partition, so it is overwritten with no rows.
@@ -394,7 +394,7 @@ def erase_keys(spark: SparkSession, spec: TableSpec, keys: DataFrame, staging: s
         rest = current.join(keys, keys.columns, "left_anti")
         return rest if instead is None else rest.unionByName(instead)
 
-    _rewrite_or_empty(spark, spec, values, build, staging)
+    rewrite_or_empty(spark, spec, values, build, staging)
     return values
 
 
@@ -420,5 +420,5 @@ def set_aside(spark: SparkSession, spec: TableSpec, leaves, aside: TableSpec, na
     values = sorted(r[0] for r in leaving.select(quote(part)).distinct().collect())
     if values:
         overwrite_partitions(leaving.withColumn(SET_ASIDE, F.lit(name)), aside)
-        _rewrite_or_empty(spark, spec, values, lambda current: leaves(current).where("NOT leaves").drop("leaves"), staging)
+        rewrite_or_empty(spark, spec, values, lambda current: leaves(current).where("NOT leaves").drop("leaves"), staging)
     return values
