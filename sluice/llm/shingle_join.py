@@ -309,7 +309,8 @@ def _member_links(differences: DataFrame, similarity: Similarity) -> DataFrame:
     def links(group: pd.DataFrame) -> pd.DataFrame:
         return compare_members(group, similarity)
 
-    return dealt.groupBy("leader", "pair").applyInPandas(links, "a bigint, b bigint")
+    # As one value, so that rows dealt by leader for the joins above are dealt anew by pair of blocks.
+    return dealt.groupBy(F.struct("leader", "pair")).applyInPandas(links, "a bigint, b bigint")
 
 
 def _texts_of(source: DataFrame, ids: DataFrame) -> DataFrame:
