@@ -139,3 +139,22 @@ def test_revisits_take_the_latest_earlier_response(spark):
         "c": ("resolved", "a", "one"), "d": ("resolved", "b", "two"), "e": ("changed", None, None),
         "f": ("unmatched", None, None), "g": ("unmatched", None, None), "h": ("unmatched", None, None)}
     assert got["c"].headers == {"etag": 'W/"1"', "content-type": "text/html", "age": "9"}
+
+
+def test_similarity_classes_leave_no_shuffle_files(spark):
+    import time
+
+    # Made-up texts: pairs of near copies.
+    docs = spark.range(400).selectExpr(
+        "id AS doc_id", "concat_ws(' ', transform(sequence(1, 40), x -> concat('w', x * (id DIV 2 + 1))), id) AS text")
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: str(files.getAllFiles().mkString("\n")).count(".data")
+    before, names = shuffled(), ["spark.sql.classic.shuffleDependency.fileCleanup.enabled", "spark.sql.execution.arrow.maxRecordsPerBatch"]
+    former = [spark.conf.get(name) for name in names]
+    classes = similarity_classes(docs, Similarity(width=5, percent=80))
+    until = time.time() + 10
+    while shuffled() > before and time.time() < until:
+        time.sleep(0.2)
+    assert shuffled() <= before
+    assert [spark.conf.get(name) for name in names] == former
+    assert classes.select("component_id").distinct().count() == 200
