@@ -5,7 +5,8 @@ the last returns packed pieces. ``sf_dir`` also holds the labels and the benchma
 written and read again before the next, so a lost executor costs part of one stage.
 
 Documents need ``doc_id``, ``text``, ``lang`` and ``source``; further columns, whatever their names,
-are kept. Defined results: a null text is an empty one, which the first stage drops as it has no
+are kept. Stages limit the bytes of rows that the session sends to Python at a time, unless it has
+a limit. Defined results: a null text is an empty one, which the first stage drops as it has no
 language. Rows that share a ``doc_id`` stay or go together. An empty table gives an empty result.
 """
 
@@ -22,7 +23,7 @@ from sluice.llm.statistics import ratios, text_counts
 from sluice.llm.template_match import benchmark_matches
 from sluice.llm.tokens import byte_tokenizer_json, piece_file
 from sluice.llm.training import held_out
-from sluice.session import work_dir
+from sluice.session import bound_batches, work_dir
 from sluice.sources.tables import read_source
 
 # Least share of the evidence that the predicted language needs.
@@ -31,6 +32,7 @@ LANGUAGE_SCORE = 0.5
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter and those of no clear language."""
+    bound_batches(spark)
     model = fit_language_model(docs.where(~held_out("doc_id")), piece_file())
     found = docs.select(F.struct("*").alias("doc"), model.predict("text").alias("found"))
     return found.where((F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= LANGUAGE_SCORE)).select("doc.*")
@@ -38,6 +40,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the learned rules reject."""
+    bound_batches(spark)
     rules = learned_quality_rules(spark, stored_counts(spark, docs), read_source(spark, sf_dir, "labels"))
     counted = docs.select(F.struct("*").alias("doc"), text_counts("text").alias("counts"))
     return counted.where(rules.rule_number(ratios("counts")).isNull()).select("doc.*")
@@ -62,6 +65,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into training sequences."""
+    bound_batches(spark)
     return pack_documents(docs, byte_tokenizer_json()).withColumnRenamed("key", "doc_id")
 
 

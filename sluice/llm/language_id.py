@@ -105,7 +105,10 @@ def vocabulary_pieces(model_file: str) -> list[bytes]:
 
 def letter_words(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Groups of rows: first and last row, bytes, and row, start and end of each word."""
-    for first, last, data, offsets in scan_groups(pc.replace_substring_regex(pc.utf8_lower(texts), _SYMBOLS, " "), WORDS_BYTES):
+    for first, last, _, _ in scan_groups(texts, WORDS_BYTES):
+        # Only the group's own texts are copied.
+        lowered = pc.replace_substring_regex(pc.utf8_lower(texts.slice(first, last - first)), _SYMBOLS, " ")
+        _, _, data, offsets = next(scan_groups(lowered, lowered.nbytes))
         words = find_words(data, offsets, _BREAKS)
         size = words.end - words.start
         if len(size) and size.max() > LONGEST_WORD:

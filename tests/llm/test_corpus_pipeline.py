@@ -1,9 +1,11 @@
 """Each stage of the corpus pipeline on a few documents with made-up odd rows and clashing column names."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from sluice.session import BATCH_LIMIT, settings
 
 ODD = [(-1, None, None, None), (-2, "", "en", ""), (-3, "12 # 34", "en", "src1"), (-4, "12 # 34", None, "src1")]
 
@@ -63,3 +65,23 @@ def test_packing_takes_every_document(documents, stages, data_dir):
 def test_stages_take_empty_tables(spark, documents, stages, data_dir):
     for stage in stages.values():
         assert stage(spark, documents.limit(0), f"{data_dir}/sf0.001").count() == 0
+
+
+def batch_bytes(batches):
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["n"])
+
+
+@pytest.mark.parametrize("name", ["language", "quality", "packing"])
+def test_long_texts_reach_python_a_few_mb_at_a_time(spark, documents, stages, data_dir, name):
+    long = spark.range(0, 60, 1, 1).select(F.repeat(F.lit("word "), 100_000).alias("text"))
+    spark.conf.unset(BATCH_LIMIT)
+    stages[name](spark, documents, f"{data_dir}/sf0.001")
+    sizes = [r.n for r in long.mapInArrow(batch_bytes, "n bigint").collect()]
+    assert sum(sizes) >= 30_000_000 and max(sizes) < 8_000_000
+
+
+def test_a_limit_of_the_session_stays(spark, documents, stages, data_dir):
+    with settings(spark, {BATCH_LIMIT: "1m"}):
+        stages["language"](spark, documents, f"{data_dir}/sf0.001")
+        assert spark.conf.get(BATCH_LIMIT) == "1m"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm import jobs
 from sluice.llm.decision_list import learn_decision_list
-from sluice.llm.language_id import PieceTable, fit_language_model, predict_texts
+from sluice.llm.language_id import PieceTable, fit_language_model, letter_words, predict_texts
 from sluice.llm.rule_ensemble import fit_rule_ensemble
 from sluice.llm.statistics import count_texts
 from sluice.llm.tokens import piece_file
@@ -92,3 +92,13 @@ def test_symbols_and_rare_letters_leave_the_language_clear():
     texts = pa.array(["the", "\u2014\u2022" * 20 + " the", "\ua66e" * 20 + " the"])
     found = predict_texts(texts, ("de", "en"), PieceTable([bytes([b]) for b in range(256)]), chances).to_pylist()
     assert [f["lang"] for f in found] == ["en"] * 3 and all(f["score"] > 0.99 for f in found)
+
+
+def test_words_of_many_texts_are_found_without_a_copy_of_all():
+    texts = pa.array(["Some words of a long text " * 400] * 2_000)
+    before = pa.total_allocated_bytes()
+    last = 0
+    for first, upto, *_ in letter_words(texts):
+        assert first == last and pa.total_allocated_bytes() - before < 5_000_000
+        last = upto
+    assert last == len(texts)
