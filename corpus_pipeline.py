@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sluice.llm.jobs import learned_quality_rules, stored_counts
 from sluice.llm.language_id import UNDETERMINED, fit_language_model
 from sluice.llm.mixture_packing import pack_documents
-from sluice.llm.shingle_join import Similarity, similarity_classes
+from sluice.llm.shingle_join import BROADCAST_IDS, Similarity, similarity_classes
 from sluice.llm.statistics import ratios, text_counts
 from sluice.llm.template_match import benchmark_matches
 from sluice.llm.tokens import byte_tokenizer_json, piece_file
@@ -47,7 +47,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    """The other documents. A list of ids that is short enough is sent to every task, so no text is shuffled."""
+    ids = ids.checkpoint()
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

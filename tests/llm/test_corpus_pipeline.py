@@ -57,6 +57,14 @@ def test_benchmark_questions_go(spark, documents, stages, data_dir):
     assert {-1, -3, -4} <= kept and -2 not in kept and len(kept) > 150
 
 
+@pytest.mark.parametrize("name", ["near copies", "benchmark leaks"])
+def test_texts_are_not_shuffled_to_drop_a_few(spark, documents, stages, data_dir, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = stages[name](spark, documents, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "LeftAnti" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
 def test_packing_takes_every_document(documents, stages, data_dir):
     pieces = stages["packing"](documents.sparkSession, documents, f"{data_dir}/sf0.001")
     assert {r[0] for r in pieces.select("doc_id").distinct().collect()} == {r[0] for r in documents.select("doc_id").collect()}

@@ -54,6 +54,19 @@ def test_classes_equal_all_pairs(spark, monkeypatch, width, percent, block):
     assert similarity_classes(df.limit(0), Similarity(width, percent)).count() == 0
 
 
+def test_texts_with_only_a_phrase_in_common_are_not_compared(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(shingle_join, "work_dir", lambda *_: str(tmp_path))
+    random.seed(1)
+    words = lambda: [f"w{random.randrange(10**9)}" for _ in range(100)]
+    rows = [(key, " ".join([*words(), "all rights are reserved by the authors of this page", *words()])) for key in range(300)]
+    rows += [(1000 + key, f"{text} again") for key, text in rows[:20]]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in similarity_classes(df, Similarity(width=5, percent=80)).collect()}
+    assert got == {key: key % 1000 for key, _ in rows}
+    compared = {(r.leader, r.member) for r in spark.read.parquet(f"{tmp_path}/pairs").collect()}
+    assert compared >= {(key, 1000 + key) for key in range(20)} and len(compared) < 30
+
+
 QUESTION = "When Alice has 12 apples and buys 3.5 kg of pears from Bob, how many apples does Alice have after eating 12 of them today?"
 
 
