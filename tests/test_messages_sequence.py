@@ -11,19 +11,19 @@ from sluice.operators.components import bipartite_components
 from sluice.operators.sequence import with_previous, with_running_max_before
 from sluice.sources import messages as msg
 from sluice.sources import xml
-from tests.test_xml import XSD, record
+from tests.test_xml import record, xsd
 
 UTC = dt.timezone.utc
 
 
-def decode_one(spark, payloads):
+def decode_one(spark, xsd, payloads):
     rows = [(i, None if p is None else p.encode("utf-8") if isinstance(p, str) else p) for i, p in enumerate(payloads)]
     df = spark.createDataFrame(rows, "offset long, value binary")
-    out = msg.decode(df, xml.ship_xsd(spark, XSD))
+    out = msg.decode(df, xml.ship_xsd(spark, xsd))
     return {r["offset"]: r for r in out.collect()}
 
 
-def test_payload_formats(spark):
+def test_payload_formats(spark, xsd):
     payloads = [
         '{"CompanyName":"A","FullAddress":{"City":"X","PostalCode":12},"_CustomerID":"C1"}',
         '{\n  "_CustomerID": "C2",\n  "Phone": "1"\n}',
@@ -41,7 +41,7 @@ def test_payload_formats(spark):
         '{"_CustomerID":"C13","FullAddress":{"Zip":"1"}}',
         '{"_CustomerID":"C14","FullAddress":null,"Phone":null}',
     ]
-    got = decode_one(spark, payloads)
+    got = decode_one(spark, xsd, payloads)
     formats = [got[i]["format"] for i in range(len(payloads))]
     assert formats == [
         "json", "json", "invalid", "invalid", "invalid", "invalid", "invalid", "invalid",
